@@ -70,14 +70,14 @@ def is_calendar_date(c: str | Column) -> Column:
     """True for a real calendar date written exactly YYYY-MM-DD (year 1 or later)."""
     c = col_of(c)
     shaped = F.coalesce(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.lit(False))
-    parsed = F.try_to_date(c, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(c, "yyyy-MM-dd")
     return shaped & (F.substring(c, 1, 4) != "0000") & parsed.isNotNull()
 
 
 def calendar_date(c: str | Column) -> Column:
     """The date of a YYYY-MM-DD text, NULL unless it is a real calendar date."""
     c = col_of(c)
-    return F.when(is_calendar_date(c), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(is_calendar_date(c), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def is_int32_text(c: str | Column) -> Column:

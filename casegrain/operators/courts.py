@@ -263,3 +263,21 @@ def _court_region_partition_sql() -> str:
 # Reference SQL (DuckDB) of the court placement operators.
 COURT_REGIONS_SQL = _court_regions_sql()
 COURT_REGION_PARTITION_SQL = _court_region_partition_sql()
+
+
+REGISTRY_DATES_SQL = """
+WITH e AS (
+  SELECT id, unnest(dates) AS element, unnest(generate_series(0, len(dates) - 1)) AS position
+  FROM court_registry WHERE dates IS NOT NULL AND len(dates) > 0
+), o AS (
+  SELECT id, position, json_extract_string(element, '$.start') AS s,
+         json_extract_string(element, '$.end') AS t
+  FROM e WHERE json_valid(element) AND json_type(element) = 'OBJECT'
+)
+SELECT id, CAST(position AS INTEGER) AS position,
+  CASE WHEN regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(s, 1, 4) <> '0000'
+       THEN CAST(try_strptime(s, '%Y-%m-%d') AS DATE) END AS start_date,
+  CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(t, 1, 4) <> '0000'
+       THEN CAST(try_strptime(t, '%Y-%m-%d') AS DATE) END AS end_date
+FROM o
+"""

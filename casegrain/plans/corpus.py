@@ -162,3 +162,15 @@ def stage_counts(raw: RawTables, options: CorpusOptions | None = None) -> dict[s
 def corpus_of(spark: SparkSession, tables: str, summarize: bool = False) -> DataFrame:
     """The corpus of a folder of raw exports with default court selection."""
     return build_corpus(RawTables.read(spark, tables), CorpusOptions(summarize=summarize))
+
+
+def _reference_sql():
+    from casegrain.operators.assemble import court_dockets_sql, docket_clusters_sql
+    from casegrain.operators.courts import COURT_REGION_PARTITION_SQL
+
+    return (court_dockets_sql(COURT_REGION_PARTITION_SQL),
+            docket_clusters_sql(COURT_REGION_PARTITION_SQL))
+
+
+# Reference SQL (DuckDB, raw tables as views) of the court-docket and decision joins.
+COURT_DOCKETS_SQL, DOCKET_CLUSTERS_SQL = _reference_sql()
