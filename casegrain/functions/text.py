@@ -148,37 +148,41 @@ def tokens(c: str | Column) -> Column:
     return F.regexp_extract_all(col_of(c), F.lit(TOKEN), 0)
 
 
-def lemmas_of_tokens(toks: Column) -> Column:
-    """Lower-case lemmas: single ASCII punctuation dropped, procedural inflections
-    mapped to their base, every other token just lower-cased."""
+def _lemma(t: Column) -> Column:
     keys = string_array(_FORM_KEYS)
     values = string_array(_FORM_VALUES)
-    kept = F.filter(toks, lambda t: ~t.rlike(ASCII_PUNCTUATION))
+    low = F.lower(t)
+    at = F.array_position(keys, low)
+    return F.when(at > 0, F.try_element_at(values, at.cast("int"))).otherwise(low)
+
 
-    def lemma(t: Column) -> Column:
-        low = F.lower(t)
-        at = F.array_position(keys, low)
-        return F.when(at > 0, F.try_element_at(values, at.cast("int"))).otherwise(low)
+def _kept_tokens(toks: Column) -> Column:
+    return F.filter(toks, lambda t: ~t.rlike(ASCII_PUNCTUATION))
 
-    return F.transform(kept, lemma)
+
+def lemmas_of_tokens(toks: Column) -> Column:
+    """Lower-case lemmas: single ASCII punctuation dropped, procedural inflections
+    mapped to their base, every other token just lower-cased."""
+    return F.transform(_kept_tokens(toks), _lemma)
 
 
 def lemmas(c: str | Column) -> Column:
     return lemmas_of_tokens(tokens(c))
 
 
-def first_lemmas(c: str | Column, n: int = 50, window: int = 4000) -> Column:
+def first_lemmas(c: str | Column, n: int = 50, window: int = 1200) -> Column:
     """The first ``n`` lemmas of a text.
 
-    Lemmas are computed on the first ``window`` characters; when that part of the text
-    already yields more than ``n`` lemmas, the first ``n`` are complete and identical to
-    those of the whole text, because tokens never span the cut before the (n+1)-th.
-    Otherwise the whole text is used, so the result is always exact.
+    Tokens are taken from the first ``window`` characters; when that part already
+    yields more than ``n`` kept tokens, the first ``n`` are complete and identical to
+    those of the whole text, because no token before the (n+1)-th crosses the cut.
+    Otherwise the whole text is used, so the result is always exact. The lemma lookup,
+    which maps one token to one lemma, runs only on those ``n`` tokens.
     """
     def pick(t: Column) -> Column:
-        return bind(lemmas(F.substring(t, 1, window)), lambda head: F.when(
-            (F.length(t) <= window) | (F.size(head) > n), F.slice(head, 1, n))
-            .otherwise(F.slice(lemmas(t), 1, n)))
+        return bind(_kept_tokens(tokens(F.substring(t, 1, window))), lambda head: F.transform(
+            F.when((F.length(t) <= window) | (F.size(head) > n), F.slice(head, 1, n))
+            .otherwise(F.slice(_kept_tokens(tokens(t)), 1, n)), _lemma))
 
     return bind(col_of(c), pick)
 
@@ -225,8 +229,11 @@ def sentences(c: str | Column) -> Column:
 def blocks(sents: Column, size: int = 3) -> Column:
     """Consecutive, non-overlapping blocks of ``size`` sentences joined by a space; the
     last block may be shorter. An empty sentence list gives an empty list."""
-    n = F.size(sents)
-    count = F.floor((n + (size - 1)) / size).cast("int")
-    idx = F.sequence(F.lit(0), count - 1)
-    joined = F.transform(idx, lambda i: F.array_join(F.slice(sents, i * size + 1, size), " "))
-    return F.when(n > 0, joined).otherwise(F.array().cast("array<string>"))
+    def cut(ss: Column) -> Column:
+        n = F.size(ss)
+        count = F.floor((n + (size - 1)) / size).cast("int")
+        idx = F.sequence(F.lit(0), count - 1)
+        joined = F.transform(idx, lambda i: F.array_join(F.slice(ss, i * size + 1, size), " "))
+        return F.when(n > 0, joined).otherwise(F.array().cast("array<string>"))
+
+    return bind(sents, cut)

@@ -166,6 +166,9 @@ def enrich_in_batches(df: DataFrame, input_col: str, output_col: str,
     """
     if on_failure not in ("fail", "default"):
         raise ValueError("on_failure must be 'fail' or 'default'")
+    from casegrain.session import ship_package
+
+    ship_package(df.sparkSession)
     schema = StructType(df.schema.fields + [StructField(output_col, output_type, True)])
 
     def run(batches: Iterator) -> Iterator:

@@ -41,6 +41,9 @@ def _compile(pairs: list[tuple[str, str]]) -> list[tuple[str, re.Pattern]]:
 
 def registry_court_match(scraped: DataFrame, registry: DataFrame) -> DataFrame:
     """``court, registry_ids, matches`` for every distinct non-NULL court string."""
+    from casegrain.session import ship_package
+
+    ship_package(registry.sparkSession)
     pairs = registry_patterns(registry)
     courts = (scraped.dropDuplicates()
               .select("court").filter(F.col("court").isNotNull()).distinct())

@@ -16,7 +16,7 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casegrain.functions.values import WS
+from casegrain.functions.values import WS, bind
 
 SHINGLE_WORDS = 5
 NUM_HASHES = 128
@@ -39,21 +39,26 @@ def _long_array(values: list[int]) -> F.Column:
 
 def shingles(text: str = "plain_text", k: int = SHINGLE_WORDS) -> F.Column:
     """Distinct k-word windows of the lower-cased text; a shorter text is one shingle."""
-    words = F.filter(F.split(F.lower(F.col(text)), WS + "+"), lambda w: F.length(w) > 0)
-    n = F.size(words)
-    windows = F.transform(F.sequence(F.lit(0), n - k),
+    def windows(words: F.Column) -> F.Column:
+        n = F.size(words)
+        cut = F.transform(F.sequence(F.lit(0), n - k),
                           lambda i: F.array_join(F.slice(words, i + 1, k), " "))
-    return F.array_distinct(F.when(n >= k, windows).otherwise(F.array(F.array_join(words, " "))))
+        return F.array_distinct(F.when(n >= k, cut).otherwise(F.array(F.array_join(words, " "))))
+
+    words = F.filter(F.split(F.lower(F.col(text)), WS + "+"), lambda w: F.length(w) > 0)
+    return bind(words, windows)
 
 
 def minhash(shingle_set: F.Column) -> F.Column:
     a, b = _coefficients()
     hashes = F.transform(shingle_set, lambda s: F.pmod(F.xxhash64(s), F.lit(_PRIME)))
-    coeff_a, coeff_b = _long_array(a), _long_array(b)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(NUM_HASHES - 1)),
-        lambda i: F.array_min(F.transform(
-            hashes, lambda h: F.pmod(coeff_a[i] * h + coeff_b[i], F.lit(_PRIME)))))
+    coeff = F.arrays_zip(_long_array(a).alias("a"), _long_array(b).alias("b"))
+
+    def signature(hs: F.Column) -> F.Column:
+        return F.transform(coeff, lambda c: F.array_min(F.transform(
+            hs, lambda h: F.pmod(c["a"] * h + c["b"], F.lit(_PRIME)))))
+
+    return bind(hashes, signature)
 
 
 def _estimate(sa: F.Column, sb: F.Column) -> F.Column:

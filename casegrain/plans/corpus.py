@@ -34,12 +34,17 @@ class RawTables:
 
     @classmethod
     def read(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "RawTables":
-        """The five raw exports of a folder, each with its declared schema."""
+        """The five raw exports of a folder, each with its declared schema.
+
+        Opinion texts carry almost all the work; when their files give fewer read
+        tasks than the cluster has cores, the rows are spread round-robin first.
+        """
+        opinions = S.scan_opinions(spark, S.table_path(root, "opinions", fmt), fmt)
         return cls(
             courts=S.scan_courts(spark, S.table_path(root, "courts", fmt), fmt),
             dockets=S.scan_dockets(spark, S.table_path(root, "dockets", fmt), fmt),
             clusters=S.scan_clusters(spark, S.table_path(root, "opinion_clusters", fmt), fmt),
-            opinions=S.scan_opinions(spark, S.table_path(root, "opinions", fmt), fmt),
+            opinions=S.spread_if_undersplit(opinions),
             citations=S.scan_citations(spark, S.table_path(root, "case_citations", fmt), fmt),
         )
 

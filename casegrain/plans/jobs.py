@@ -99,7 +99,7 @@ def clean_clusters(spark, tables):
 
 
 def clean_opinions(spark, tables):
-    return K.clean_opinions(scan_opinions(spark, tables))
+    return K.clean_opinions(S.spread_if_undersplit(scan_opinions(spark, tables)))
 
 
 def clean_citations(spark, tables):

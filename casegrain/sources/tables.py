@@ -68,6 +68,16 @@ def scan_opinions(spark: SparkSession, path: str, fmt: str = "parquet", stream:
     return df
 
 
+def spread_if_undersplit(df: DataFrame, factor: int = 2) -> DataFrame:
+    """Round-robin ``df`` over ``factor`` times the default parallelism when its scan
+    yields fewer tasks than cores (a few large files with single row groups); a large
+    input that already splits into many tasks is left as it is."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target * factor)
+    return df
+
+
 def scan_court_registry(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
     """The public court registry, a JSON array spanning many lines; ``type`` becomes
     ``court_type``. Nested ``dates`` objects arrive as JSON text."""
