@@ -111,7 +111,7 @@ def citation_edges(resolved: DataFrame, corpus: DataFrame) -> DataFrame:
 
 def citation_authority_rank(resolved: DataFrame, corpus: DataFrame, damping: float = 0.85,
                             max_iterations: int = 300, tolerance: float = 1e-10,
-                            checkpoint_every: int = 10) -> DataFrame:
+                            checkpoint_every: int = 5) -> DataFrame:
     """Stationary PageRank of the decision citation graph.
 
     Iterates ``rank(v) = (1-d)/N + d * (sum of rank(u)/out(u) over edges u->v + dangling
@@ -123,14 +123,16 @@ def citation_authority_rank(resolved: DataFrame, corpus: DataFrame, damping: flo
     from casegrain.session import checkpoint_root
 
     checkpoint_root(corpus.sparkSession)
-    edges = citation_edges(resolved, corpus).persist()
+    # Checkpointing the graph first keeps the corpus plan out of every iteration's plan.
+    edges = citation_edges(resolved, corpus).checkpoint()
     nodes = (corpus.select(F.col("cluster_id").alias("node"))
+             .unionByName(edges.select(F.col("dst").alias("node")))
              .unionByName(resolved.select(F.col("cited_cluster_id").alias("node")))
              .distinct())
     out_degree = edges.groupBy("src").agg(F.count("*").alias("out"))
     weighted = (edges.join(out_degree, "src")
                 .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
-                .persist())
+                .checkpoint())
     nodes = (nodes.join(out_degree.select(F.col("src").alias("node"), F.lit(True).alias("has_out")),
                         "node", "left")
              .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))

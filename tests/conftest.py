@@ -16,6 +16,7 @@ def spark():
     from casegrain.session import build_session
 
     session = build_session("local[4]", shuffle_partitions=4, extra={
+        "spark.driver.memory": "4g",
         "spark.checkpoint.dir": tempfile.mkdtemp(prefix="casegrain-test-checkpoints-")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
