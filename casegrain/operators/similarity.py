@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,16 +50,43 @@ def shingles(text: str = "plain_text", k: int = SHINGLE_WORDS) -> F.Column:
     return bind(words, windows)
 
 
-def minhash(shingle_set: F.Column) -> F.Column:
+# Shingles of one text processed at a time when computing its signature.
+_CHUNK = 50_000
+
+
+def _signature_udf():
+    from pyspark.sql.functions import pandas_udf
+
     a, b = _coefficients()
-    hashes = F.transform(shingle_set, lambda s: F.pmod(F.xxhash64(s), F.lit(_PRIME)))
-    coeff = F.arrays_zip(_long_array(a).alias("a"), _long_array(b).alias("b"))
 
-    def signature(hs: F.Column) -> F.Column:
-        return F.transform(coeff, lambda c: F.array_min(F.transform(
-            hs, lambda h: F.pmod(c["a"] * h + c["b"], F.lit(_PRIME)))))
+    @pandas_udf("array<bigint>")
+    def signature(hashes: pd.Series) -> pd.Series:
+        import numpy as np
+
+        ca = np.asarray(a, dtype=np.int64)[:, None]
+        cb = np.asarray(b, dtype=np.int64)[:, None]
+        out = []
+        for h in hashes:
+            values = np.asarray(h, dtype=np.int64)
+            best = np.full(NUM_HASHES, _PRIME, dtype=np.int64)
+            for start in range(0, len(values), _CHUNK):
+                part = values[None, start:start + _CHUNK]
+                best = np.minimum(best, ((ca * part + cb) % _PRIME).min(axis=1))
+            out.append(best)
+        return pd.Series(out)
 
-    return bind(hashes, signature)
+    return signature
+
+
+def shingle_hashes(shingle_set: F.Column) -> F.Column:
+    return F.transform(shingle_set, lambda s: F.pmod(F.xxhash64(s), F.lit(_PRIME)))
+
+
+def minhash(shingle_set: F.Column) -> F.Column:
+    """128 MinHash values of a shingle set: each shingle is hashed natively, then the
+    128 universal hashes ``(a*h + b) mod p`` and their minima are computed with NumPy in
+    Arrow batches, one vectorised product per text."""
+    return _signature_udf()(shingle_hashes(shingle_set))
 
 
 def _estimate(sa: F.Column, sb: F.Column) -> F.Column:
@@ -69,8 +97,18 @@ def _estimate(sa: F.Column, sb: F.Column) -> F.Column:
 def near_duplicate_opinions(corpus: DataFrame, min_estimate: float = MIN_ESTIMATE) -> DataFrame:
     """``id_a < id_b`` pairs of opinions whose estimated Jaccard similarity is at least
     ``min_estimate``; exact copies (equal signatures) are pairs at similarity 1.0."""
-    signed = (corpus.filter(F.col("plain_text").isNotNull())
-              .select("opinion_id", minhash(shingles("plain_text")).alias("sig"))
+    from casegrain.session import checkpoint_root, ship_package
+
+    ship_package(corpus.sparkSession)
+    checkpoint_root(corpus.sparkSession)
+    # Shingle hashes are materialised first so the Python signature step reads a plain
+    # table; the signatures (about 1 KB per opinion) are used four times below, so they
+    # are checkpointed too.
+    hashed = (corpus.filter(F.col("plain_text").isNotNull())
+              .select("opinion_id", shingle_hashes(shingles("plain_text")).alias("h"))
+              .checkpoint())
+    signed = (hashed.select("opinion_id", _signature_udf()(F.col("h")).alias("sig"))
+              .checkpoint()
               .withColumn("sig_id", F.xxhash64("sig")))
     groups = signed.select("sig_id", "sig").dropDuplicates(["sig_id"])
     members = signed.select("sig_id", "opinion_id").distinct()

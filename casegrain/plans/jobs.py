@@ -432,16 +432,20 @@ def index_type_rejects(spark, tables):
 
 
 def index_opinions(spark, tables):
-    """Parent documents, also sent as bulk files with their rejects saved alongside."""
-    corpus = _corpus(spark, tables, False)
-    docs = X.index_opinions(corpus)
-    root = fresh_work_dir(spark, "index")
-    transport = FileTransport(root)
-    lines = X.assign_batches(docs.select(F.lit("opinion").alias("kind"), "doc_id", "action",
-                                         "body"), "opinion")
-    IX.send_documents(lines, transport, 0)
-    X.index_type_rejects(corpus).write.mode("errorifexists").parquet(f"{root}/rejects")
-    return docs
+    """Parent documents sent as bulk files, with rejects saved alongside; returns the
+    documents as written. The corpus is computed once for both outputs."""
+    corpus = _corpus(spark, tables, False).persist()
+    try:
+        docs = X.index_opinions(corpus)
+        transport = FileTransport(fresh_work_dir(spark, "index"))
+        lines = X.assign_batches(docs.select(F.lit("opinion").alias("kind"), "doc_id",
+                                             "action", "body"), "opinion")
+        IX.send_documents(lines, transport, 0)
+        X.index_type_rejects(corpus).write.mode("errorifexists").parquet(
+            f"{transport.root}/rejects")
+    finally:
+        corpus.unpersist()
+    return transport.read_documents(spark)
 
 
 def passage_search_documents(spark, tables):
