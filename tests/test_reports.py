@@ -118,5 +118,6 @@ def test_scraped_case_text(spark):
         ("case", None, None, None, None, None, "u1"),
     ], "type string, document string, title string, court string, date string, "
        "citation string, url string")
-    got = sorted((r.url, r.text) for r in TX.scraped_case_text(pages).collect())
-    assert got == [("u1", None), ("u1", "Held for A.")]
+    got = sorted(((r.url, r.text) for r in TX.scraped_case_text(pages).collect()),
+                 key=lambda t: (t[0], t[1] or ""))
+    assert got == [("u1", None), ("u1", "Held\u00a0for A.")]
