@@ -10,7 +10,8 @@ calls never see a duplicate.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,7 +63,6 @@ class CorpusOptions:
     summary_model: object | None = None
     citation_model: object | None = None
     citation_failures: object | None = None
-    extra: dict = field(default_factory=dict)
 
 
 def selected_courts(raw: RawTables, options: CorpusOptions) -> DataFrame:
@@ -128,13 +128,22 @@ def enrich_corpus(rows: DataFrame, citations: DataFrame, options: CorpusOptions)
 def process_opinions(spark: SparkSession, tables: str, out: str | None = None,
                      court_ids=(), states=(), include_federal: bool = False,
                      summarize: bool = True, fmt: str = "parquet",
-                     files_per_region: int | None = None) -> DataFrame:
+                     files_per_region: int | None = None,
+                     report_counts: bool = False) -> DataFrame:
     """Build the corpus from the raw exports in ``tables``; when ``out`` is given, write
-    it as Parquet partitioned by ``region_partition`` and return what was written."""
+    it as Parquet partitioned by ``region_partition`` and return what was written.
+
+    With ``report_counts`` the rows entering and leaving each join and filter are
+    logged first (one small aggregate job per stage).
+    """
     from casegrain.sinks.parquet import write_corpus
 
     options = CorpusOptions(tuple(court_ids), tuple(states), include_federal, summarize)
-    corpus = build_corpus(RawTables.read(spark, tables, fmt), options)
+    raw = RawTables.read(spark, tables, fmt)
+    if report_counts:
+        for stage, rows in stage_counts(raw, options).items():
+            logging.getLogger(__name__).info("corpus stage %s: %d rows", stage, rows)
+    corpus = build_corpus(raw, options)
     if out is None:
         return corpus
     write_corpus(corpus, out, files_per_region=files_per_region)

@@ -107,6 +107,9 @@ def clean_citations(spark, tables):
 
 
 def validate_raw_rows(spark, tables):
+    """Reasons per raw row id; the rows themselves are first written, with their
+    reasons, to a quarantine folder. The corpus build reads the raw tables unchanged."""
+    quarantine_raw_rows(spark, tables)
     raw = _raw(spark, tables)
     return Q.validate_raw_rows(raw.dockets, raw.clusters, raw.opinions, raw.citations)
 

@@ -63,3 +63,11 @@ def test_written_corpus_round_trip(spark, scratch):
     key = lambda r: r.opinion_id
     assert sorted(back.collect(), key=key) == sorted(corpus.collect(), key=key)
     assert back.filter("region_partition is null").count() == 1
+
+
+def test_stage_counts(spark):
+    counts = P.stage_counts(raw_tables(spark))
+    assert counts["courts"] == 3 and counts["dockets"] == 5
+    assert counts["court_dockets"] == 3 and counts["docket_clusters"] == 3
+    assert counts["opinions"] == 8 and counts["long_enough"] == 7 and counts["not_trivial"] == 6
+    assert counts["cluster_opinions"] == 4 and counts["corpus"] == 3
