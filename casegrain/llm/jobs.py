@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegrain.llm import (chat_format, checksums, decontamination, language_model, packing, quality_classifier,
-                           quality_rules, simhash_dedup, token_files, toxicity)
+                           quality_rules, repeated_text, simhash_dedup, token_files, toxicity)
 from casegrain.session import fresh_work_dir
 
 
@@ -72,3 +72,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents with a language model learned from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return language_model.score_texts(_table(spark, folder, "documents"), held_out)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of 200 bytes or more that repeat anywhere from all documents, and report what went."""
+    return repeated_text.remove_repeated_text(_table(spark, folder, "documents")).drop("kept", "carried")
