@@ -2,7 +2,7 @@
 
 A word's probability is that of its class given the words before it, times its share of the
 class. The class comes from a softmax over hashed features of the history: the word before,
-the kinds of the two words before, and two features that skip the nearest word. Classes are
+the kinds of the two words before, and the word before those with the nearest one skipped. Classes are
 the most frequent words, one each, and groups of all others by their last two bytes.
 
 Word counts come from the whole training part. Frequent words' counts are broadcast up to a
@@ -29,7 +29,6 @@ END_WORD, BEFORE_TEXT = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF7678
 #: Classes: so many single words, then so many groups of words.
 SINGLES, GROUPS = 31, 33
 CLASSES = SINGLES + GROUPS
-FEATURES = 4
 FEATURE_ROWS = 1 << 14
 #: Counts of at most this many frequent words are broadcast.
 BROADCAST_WORDS = 500_000
@@ -126,7 +125,7 @@ class Vocabulary:
 
 
 def history_features(tokens: Tokens, classes: np.ndarray) -> np.ndarray:
-    """Rows of the weight table, FEATURES per token."""
+    """Rows of the weight table, three per token."""
     def before(values: np.ndarray, distance: int, nothing: int) -> np.ndarray:
         shifted = np.full(len(values), nothing, values.dtype)
         same = tokens.text_of[distance:] == tokens.text_of[:-distance or None]
@@ -134,12 +133,11 @@ def history_features(tokens: Tokens, classes: np.ndarray) -> np.ndarray:
         return shifted
 
     kinds = classes.astype(np.uint64)
-    one, two, three = (before(kinds, k, CLASSES) for k in (1, 2, 3))
+    one, two = before(kinds, 1, CLASSES), before(kinds, 2, CLASSES)
     base = np.uint64(CLASSES + 1)
-    keys = (before(tokens.hashes, 1, BEFORE_TEXT), one * base + two,
-            before(tokens.hashes, 2, BEFORE_TEXT), two * base + three)
+    keys = before(tokens.hashes, 1, BEFORE_TEXT), one * base + two, before(tokens.hashes, 2, BEFORE_TEXT)
     return np.stack([mixed(key + np.uint64(k << 40)) % np.uint64(FEATURE_ROWS) for k, key in enumerate(keys)]
-                    ).astype(np.int64)
+                    ).astype(np.uint16)
 
 
 def class_probabilities(weights: np.ndarray, prior: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -154,9 +152,10 @@ def update(weights: np.ndarray, sizes: np.ndarray, prior: np.ndarray, features:
     wrong = class_probabilities(weights, prior, features)
     wrong[np.arange(len(classes)), classes] -= 1
     for rows in features:
-        order = np.argsort(rows, kind="stable")
-        distinct, starts = np.unique(rows[order], return_index=True)
-        slope = np.add.reduceat(wrong[order], starts)
+        order = np.argsort(rows, kind="stable")  # a radix sort for 16-bit numbers
+        ordered = rows[order]
+        starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+        distinct, slope = ordered[starts], np.add.reduceat(wrong[order], starts)
         sizes[distinct] += slope * slope
         weights[distinct] -= STEP * slope / np.sqrt(sizes[distinct] + 1)
 

@@ -2,8 +2,8 @@
 
 Sorting a suffix for every byte would cost many times the corpus, so positions are sampled as
 in a difference cover: two equal strings of LENGTH bytes always have a sampled position at the
-same offset. Here that is the place of the string's smallest 40-byte hash, which depends on
-nothing but the string. Sampled positions are named by those 40 bytes and sorted by name and
+same offset. Here that is the place of the string's smallest 80-byte hash, which depends on
+nothing but the string. Sampled positions are named by those 80 bytes and sorted by name and
 surroundings. Neighbours whose whole surroundings agree are repeats throughout; where only the
 names agree, the remaining positions around them are compared string by string.
 """
@@ -23,7 +23,7 @@ from casegrain.llm.work import saved
 from casegrain.session import ship_package
 
 LENGTH = 200
-NAME_BYTES = 40
+NAME_BYTES = 80
 PLACE_BITS = 26
 
 

@@ -72,7 +72,8 @@ def _pairs(members: DataFrame, probes: DataFrame) -> DataFrame:
     differing = F.expr("fingerprint ^ probe")
     three = F.array(*[F.lit(_ring_mask(start, 3)).cast("long") for start in range(SEGMENTS)])
     in_three = differing.bitwiseAND(three[F.shiftright("key", 32).cast("int")])
-    return (members.join(probes, "key").where("fingerprint < probe or fingerprint > probe")
+    # Exploded rows look small to the planner, which would broadcast them.
+    return (members.hint("merge").join(probes, "key").where("fingerprint < probe or fingerprint > probe")
             .where((F.bit_count(in_three) <= 2) & (F.bit_count(differing) <= 3))
             .select(F.greatest("fingerprint", "probe").alias("a"), F.least("fingerprint", "probe").alias("b"))
             .distinct())
