@@ -23,7 +23,7 @@ ENCODED_WHOLE = re.compile(
 SPACE_PAIRS = ("  ", " \n", " \t", " \r", " \v", " \f")
 #: How byte-level vocabularies write a space.
 SPACE = "\u0120"
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 500_000
 
 
 class PieceEncoder:
