@@ -62,8 +62,8 @@ def decode_entities(c: str | Column) -> Column:
     values = string_array(_ENTITY_VALUES)
 
     def piece(p: Column) -> Column:
-        dec = F.regexp_extract(p, r"^&#([0-9]+);$", 1)
-        hexa = F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]+);$", 1)
+        dec = F.regexp_extract(p, r"^&#0*([0-9]+);$", 1)
+        hexa = F.regexp_extract(p, r"^&#[xX]0*([0-9a-fA-F]+);$", 1)
         dec_cp = F.when(F.length(dec) > 7, F.lit(-1)).otherwise(dec.try_cast("bigint"))
         hex_cp = F.when(F.length(hexa) > 6, F.lit(-1)).otherwise(F.conv(hexa, 16, 10)
                                                                    .try_cast("bigint"))

@@ -69,7 +69,7 @@ def null_if_missing(c: str | Column) -> Column:
 def is_calendar_date(c: str | Column) -> Column:
     """True for a real calendar date written exactly YYYY-MM-DD (year 1 or later)."""
     c = col_of(c)
-    shaped = F.coalesce(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.lit(False))
+    shaped = F.coalesce(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.lit(False))
     parsed = F.try_to_date(c, "yyyy-MM-dd")
     return shaped & (F.substring(c, 1, 4) != "0000") & parsed.isNotNull()
 
@@ -83,10 +83,10 @@ def calendar_date(c: str | Column) -> Column:
 def is_int32_text(c: str | Column) -> Column:
     """True for an optional minus sign and digits whose value fits a 32-bit integer."""
     c = col_of(c)
-    shaped = F.coalesce(c.rlike(r"^-?[0-9]+$"), F.lit(False))
+    shaped = F.coalesce(c.rlike(r"^-?[0-9]+\z"), F.lit(False))
     return shaped & c.try_cast("int").isNotNull()
 
 
 def is_digits(c: str | Column) -> Column:
     c = col_of(c)
-    return F.coalesce(c.rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(c.rlike(r"^[0-9]+\z"), F.lit(False))

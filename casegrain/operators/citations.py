@@ -91,7 +91,10 @@ def top_cited_clusters(inbound: DataFrame, docket_clusters: DataFrame, k: int =
                            F.col("cited_cluster_id").asc())
            .limit(k))
     names = docket_clusters.select("cluster_id", "case_name")
-    joined = F.broadcast(top).join(names, top.cited_cluster_id == names.cluster_id, "left")
+    # The few cited decisions are broadcast to the full table, then their names to them.
+    named = names.join(F.broadcast(top.select("cited_cluster_id")),
+                       names.cluster_id == F.col("cited_cluster_id"), "left_semi")
+    joined = top.join(F.broadcast(named), top.cited_cluster_id == named.cluster_id, "left")
     w = Window.orderBy(F.col("citing_opinions").desc(), F.col("mentions").desc(),
                        F.col("cited_cluster_id").asc())
     return joined.select(
@@ -143,6 +146,7 @@ def citation_authority_rank(resolved: DataFrame, corpus: DataFrame, damping: flo
                             F.lit(0).cast("bigint").alias("in_degree"))
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
     dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()[0] or 0.0
+    held = None
     for i in range(1, max_iterations + 1):
         contrib = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
@@ -154,11 +158,15 @@ def citation_authority_rank(resolved: DataFrame, corpus: DataFrame, damping: flo
         stats = nxt.agg(F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling"),
                         F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))
                         .alias("change")).first()
-        ranks.unpersist()
+        if held is not None:
+            held.unpersist()
+        held = nxt
         ranks = nxt.select("node", "has_out", "rank")
         dangling = stats["dangling"] or 0.0
         if stats["change"] is not None and stats["change"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iterations} iterations")
     in_degree = edges.groupBy("dst").agg(F.count("*").alias("in_degree"))
     result = (ranks.join(in_degree, ranks.node == in_degree.dst, "left")
               .select(F.col("node").alias("cluster_id"), "rank",

@@ -19,6 +19,7 @@ import json
 import re
 import time
 import urllib.request
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -81,24 +82,27 @@ def call_with_retry(fn: Callable[[], object], policy: RetryPolicy,
 # ---------------------------------------------------------------------------------
 
 class HashingEmbedder:
-    """Offline embedding: lower-case word tokens hashed (MD5) into ``dim`` signed
-    buckets, normalised to unit length; texts longer than ``max_tokens`` are cut at the
-    end, as an embedding service truncates."""
+    """Offline embedding: all lower-case words of a text hashed (MD5) into ``dim`` signed
+    buckets and normalised to unit length. Each distinct word is hashed once a batch."""
 
-    def __init__(self, dim: int = EMBEDDING_DIM, max_tokens: int = 512):
+    def __init__(self, dim: int = EMBEDDING_DIM):
         self.dim = dim
-        self.max_tokens = max_tokens
         self._word = re.compile(r"\w+")
 
+    def _place(self, word: str) -> tuple[int, float]:
+        h = hashlib.md5(word.encode("utf-8")).digest()
+        return int.from_bytes(h[:4], "big") % self.dim, 1.0 if h[4] & 1 else -1.0
+
     def embed(self, texts: Sequence[str]) -> list[list[float]]:
         import numpy as np
 
+        counts = [Counter(self._word.findall((text or "").lower())) for text in texts]
+        places = {word: self._place(word) for word in set().union(*counts)}
         out = np.zeros((len(texts), self.dim), dtype=np.float64)
-        for row, text in enumerate(texts):
-            for token in self._word.findall((text or "").lower())[: self.max_tokens]:
-                h = hashlib.md5(token.encode("utf-8")).digest()
-                idx = int.from_bytes(h[:4], "big") % self.dim
-                out[row, idx] += 1.0 if h[4] & 1 else -1.0
+        for row, words in enumerate(counts):
+            for word, n in words.items():
+                bucket, sign = places[word]
+                out[row, bucket] += n * sign
         norms = np.linalg.norm(out, axis=1, keepdims=True)
         norms[norms == 0] = 1.0
         return (out / norms).tolist()

@@ -16,13 +16,15 @@ _TEXT_SOURCES = ["plain_text", "html", "html_anon_2020", "html_with_citations",
 def _reasons(df: DataFrame, table: str, checks: list[tuple[str, F.Column]]) -> DataFrame:
     arr = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
                    lambda r: r.isNotNull())
-    return (df.select(F.lit(table).alias("source_table"), "id", arr.alias("r"))
+    return (df.select(F.lit(table).alias("source_table"), "id", arr.alias("r"),
+                      F.to_json(F.struct(*df.columns)).alias("raw_row"))
             .filter(F.size("r") > 0))
 
 
 def raw_row_reasons(dockets: DataFrame, clusters: DataFrame, opinions: DataFrame,
                     citations: DataFrame) -> DataFrame:
-    """One row per raw row with at least one reason it cannot join the corpus."""
+    """One row per raw row with at least one reason it cannot join the corpus, with the
+    whole row as JSON in ``raw_row``."""
     count = F.col("citation_count")
     present_count = ~is_missing(count)
     volume, page = F.col("volume"), F.col("page")
@@ -31,7 +33,7 @@ def raw_row_reasons(dockets: DataFrame, clusters: DataFrame, opinions: DataFrame
         _reasons(clusters, "opinion_clusters", [
             ("missing_docket", is_missing("docket_id")),
             ("bad_date", ~is_calendar_date("date_filed")),
-            ("bad_count", present_count & ~F.coalesce(count.rlike(r"^-?[0-9]+$"), F.lit(False))),
+            ("bad_count", present_count & ~F.coalesce(count.rlike(r"^-?[0-9]+\z"), F.lit(False))),
         ]),
         _reasons(opinions, "opinions", [
             ("missing_cluster", is_missing("cluster_id")),

@@ -95,8 +95,8 @@ def _estimate(sa: F.Column, sb: F.Column) -> F.Column:
 
 
 def near_duplicate_opinions(corpus: DataFrame, min_estimate: float = MIN_ESTIMATE) -> DataFrame:
-    """``id_a < id_b`` pairs of opinions whose estimated Jaccard similarity is at least
-    ``min_estimate``; exact copies (equal signatures) are pairs at similarity 1.0."""
+    """``id_a < id_b`` pairs of opinions with the Jaccard similarity of their shingle
+    sets, for pairs whose signatures put it at ``min_estimate`` or more; exact copies (equal signatures) are pairs at similarity 1.0."""
     from casegrain.session import checkpoint_root, ship_package
 
     ship_package(corpus.sparkSession)
@@ -129,6 +129,16 @@ def near_duplicate_opinions(corpus: DataFrame, min_estimate: float = MIN_ESTIMAT
                .select("ga", "gb", _estimate(F.col("sa"), F.col("sb")).alias("similarity"))
                .filter(F.col("similarity") >= min_estimate))
 
+    # The signatures only find the pairs; the shingle sets give their similarity.
+    sets = (signed.groupBy("sig_id").agg(F.min("opinion_id").alias("opinion_id"))
+            .join(hashed.dropDuplicates(["opinion_id"]), "opinion_id").select("sig_id", "h"))
+    common = F.size(F.array_intersect("ha", "hb"))
+    similar = (similar.select("ga", "gb")
+               .join(sets.select(F.col("sig_id").alias("ga"), F.col("h").alias("ha")), "ga")
+               .join(sets.select(F.col("sig_id").alias("gb"), F.col("h").alias("hb")), "gb")
+               .select("ga", "gb", (common / F.size(F.array_union("ha", "hb"))).alias("similarity"))
+               .filter(F.col("similarity") >= 0.5))
+
     ma = members.select(F.col("sig_id").alias("ga"), F.col("opinion_id").alias("a"))
     mb = members.select(F.col("sig_id").alias("gb"), F.col("opinion_id").alias("b"))
     across = similar.join(ma, "ga").join(mb, "gb").select("a", "b", "similarity")

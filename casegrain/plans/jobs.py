@@ -27,7 +27,7 @@ from casegrain.operators import stats as ST
 from casegrain.operators import texts as TX
 from casegrain.plans import corpus as P
 from casegrain.plans import index as IX
-from casegrain.session import fresh_work_dir
+from casegrain.session import fresh_work_dir, saved_table
 from casegrain.sinks.bulk import FileTransport
 from casegrain.sinks.parquet import write_corpus
 from casegrain.sources import tables as S
@@ -355,7 +355,8 @@ def enrich_in_batches(spark, tables):
 
 def _resolved(spark, tables):
     raw = _raw(spark, tables)
-    corpus = P.build_corpus(raw, P.CorpusOptions(summarize=False))
+    # Written once, so that every use sees the same copy of a repeated opinion.
+    corpus = saved_table(P.build_corpus(raw, P.CorpusOptions(summarize=False)), "corpus")
     extracted = CI.extract_case_citations(corpus, K.clean_citations(raw.citations))
     return raw, corpus, CI.resolve_outbound_citations(extracted, K.clean_citations(raw.citations))
 
@@ -406,14 +407,13 @@ def embed_passages(spark, tables):
 
 def nearest_passages(spark, tables, k: int = 10, queries: int = 20):
     """Top-``k`` passages by cosine similarity for query vectors made from the case
-    names of the ``queries`` most cited decisions."""
+    names of ``queries`` decisions of the corpus, chosen by a hash of their ids."""
     from casegrain.operators.nearest import nearest_passages as nearest
 
-    raw, corpus, resolved = _resolved(spark, tables)
-    top = CI.top_cited_clusters(CI.inbound_citation_counts(resolved),
-                                P.docket_clusters(raw, P.CorpusOptions()), queries)
-    query_texts = top.select(F.col("cluster_id").alias("query_id"),
-                             F.coalesce("case_name", F.lit("")).alias("text"))
+    corpus = saved_table(_corpus(spark, tables, False), "corpus")
+    query_texts = (corpus.where("case_name is not null")
+                   .groupBy(F.col("cluster_id").alias("query_id")).agg(F.min("case_name").alias("text"))
+                   .orderBy(F.xxhash64("query_id"), "query_id").limit(queries))
     passages = IX.embed_corpus_passages(corpus)
     return nearest(passages, query_texts, k)
 
@@ -456,15 +456,24 @@ def passage_search_documents(spark, tables):
 
 
 def index_passages(spark, tables):
-    docs, _ = IX.index_passages(_corpus(spark, tables, False))
+    """Child documents sent as bulk files, with the rejected passages saved alongside."""
+    docs, rejects = IX.index_passages(_corpus(spark, tables, False))
+    transport = FileTransport(fresh_work_dir(spark, "passage-index"))
+    lines = X.assign_batches(docs.select(F.lit("passage").alias("kind"), "doc_id", "action", "body"), "passage")
+    IX.send_documents(lines, transport, 0)
+    rejects.write.parquet(f"{transport.root}/rejects")
     return docs
 
 
 def bulk_action_lines(spark, tables):
-    corpus = _corpus(spark, tables)
-    parents = X.index_opinions(corpus)
+    """Every parent and child document in bulk requests, which are also written as files."""
+    corpus = saved_table(_corpus(spark, tables), "corpus")
+    parents = X.search_document_json(X.opinion_search_documents(corpus)).withColumn(
+        "action", X.action_line(F.col("doc_id")))
     children, _ = IX.index_passages(corpus)
-    return X.bulk_action_lines(parents, children).select("kind", "doc_id", "batch", "action")
+    lines = saved_table(X.bulk_action_lines(parents, children), "bulk-lines")
+    IX.send_documents(lines, FileTransport(fresh_work_dir(spark, "bulk")), 0)
+    return lines.select("kind", "doc_id", "batch", "action")
 
 
 def build_search_index(spark, tables):
@@ -472,7 +481,6 @@ def build_search_index(spark, tables):
     built from what was written and sent as bulk files, with rejects saved."""
     root = fresh_work_dir(spark, "search-index")
     written = P.process_opinions(spark, tables, out=f"{root}/corpus", summarize=False)
-    index = IX.build_search_index(written)
     parents = X.index_opinions(written)
     children, rejects = IX.index_passages(
         written.join(parents.select(F.col("doc_id").alias("opinion_id")), "opinion_id",
@@ -481,7 +489,7 @@ def build_search_index(spark, tables):
     IX.send_documents(X.bulk_action_lines(parents, children), transport, 0)
     X.index_type_rejects(written).write.parquet(f"{root}/rejects/opinions")
     rejects.write.parquet(f"{root}/rejects/passages")
-    return index
+    return IX.index_entries(parents, children)
 
 
 # Reference SQL (DuckDB, raw tables as views) of the jobs above whose result SQL can

@@ -75,6 +75,13 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def saved_table(df, purpose: str):
+    """Write ``df`` once under the work folder and read it back, so later uses don't repeat it."""
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code running on the driver can use the path."""
     if path.startswith("file:"):

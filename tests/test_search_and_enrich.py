@@ -111,7 +111,7 @@ def test_http_transport_retries_and_rejects(spark):
             for d in ("a", "b", "c")]
     transport = HttpTransport("http://bulk.invalid", post=post, policy=E.RetryPolicy(3, 0.0),
                               sleep=lambda s: None)
-    rejects = transport.send_partition(rows)
+    rejects = list(transport.send_partition(rows))
     assert [d for d, _ in rejects] == ["c"]
     assert calls[0] == ["a", "b", "c"] and calls[1] == ["b", "c"] and calls[2] == ["c"]
 
