@@ -1,9 +1,8 @@
-"""Token ids of texts with a ready tokenizer file, encoding each distinct piece once.
+"""Token ids of texts with a ready tokenizer file, encoding each distinct word once.
 
-Byte-level BPE treats a text's pieces (words with their leading space, runs of punctuation,
-white space) independently, and most pieces repeat. Texts are cut where the tokenizer's own
-split always cuts, each distinct piece is encoded by the tokenizers library, and the ids are
-joined.
+Byte-level BPE never joins what stands on both sides of a space before a word, and most words
+repeat. Texts are cut there, each distinct word with its leading space is encoded by the
+tokenizers library, and the ids are joined.
 """
 
 from __future__ import annotations
@@ -14,8 +13,6 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Ends of words that the tokenizer always splits off after a letter.
-PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Texts are encoded whole if a space stands before white space, or if they hold rare white
 #: space or the mark at which they are cut.
 ENCODED_WHOLE = re.compile(
@@ -26,7 +23,7 @@ SPACE = "\u0120"
 WORDS_KEPT = 500_000
 
 
-class PieceEncoder:
+class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
     def __init__(self, tokenizer_file: str):
@@ -53,23 +50,14 @@ class PieceEncoder:
         return [raw[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(raw)])]
 
     def _learn(self, words: set[str]) -> None:
-        """Add the ids of ``words`` to those known, each as a stem and its closing punctuation."""
+        """Add the ids of ``words`` to those known."""
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
-        known, parts = self.known, {}
-        for word in words.difference(known):
-            stem = word.rstrip(PUNCTUATION)
-            if len(stem) == len(word) or not stem or not (stem[-1] < "\u0250" and stem[-1].isalpha()):
-                stem = word
-            parts[word] = stem, word[len(stem):]
-        stems = {stem for stem, _ in parts.values()}.difference(known)
-        spaced = [s for s in stems if s[:1] == " " and len(s) > 1 and not s[-1].isspace()]
-        known.update(zip(spaced, self._encode_spaced(spaced)))
-        rest = list((stems | {end for _, end in parts.values()}).difference(known))
-        known.update(zip(rest, self.encode_whole(rest)))
-        for word, (stem, end) in parts.items():
-            if end:
-                known[word] = known[stem] + known[end]
+        new = words.difference(self.known)
+        spaced = [word for word in new if word[:1] == " " and len(word) > 1]
+        self.known.update(zip(spaced, self._encode_spaced(spaced)))
+        others = list(new.difference(spaced))
+        self.known.update(zip(others, self.encode_whole(others)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         whole = [k for k, t in enumerate(texts)
@@ -84,6 +72,6 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(tokenizer_file: str) -> PieceEncoder:
+def encoder(tokenizer_file: str) -> WordEncoder:
     """One encoder per Python worker and file, kept between tasks."""
-    return PieceEncoder(tokenizer_file)
+    return WordEncoder(tokenizer_file)

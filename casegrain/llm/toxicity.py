@@ -20,7 +20,7 @@ from casegrain.llm.words import IS_PUNCTUATION_OR_SPACE, blocks, words_of
 from casegrain.session import ship_package
 
 #: Labelled rows the chain is fitted on; all documents are scored.
-LABELLED_ROWS = 10_000
+LABELLED_ROWS = 5000
 #: Words per category that the models look for, and documents a word must occur in.
 TELLING_WORDS, LEAST_DOCUMENTS = 200, 4
 #: Words that place a toxic text in a category.

@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from casegrain.llm import (chat_format, checksums, decontamination, language_model, packing, quality_rules,
                            repeated_text, simhash_dedup, token_files)
-from casegrain.llm.token_ids import PieceEncoder
+from casegrain.llm.token_ids import WordEncoder
 
 WORD = r"[^\x20\x09-\x0D]+"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -77,18 +77,18 @@ def test_near_duplicates_equal_all_pairs(docs, texts, crowded):
         {(i, f, None if c == math.inf else c): n for (i, f, c), n in want.items()})
 
 
-def test_piece_encoder_equals_the_tokenizer():
+def test_word_encoder_equals_the_tokenizer():
     chance = random.Random(1)
     parts = ["a", "B", "é", "'", "s", "'t", " ", "  ", "\n", "\t", "\r\n", ".", "!", "—", "1", "٣", "中", "\xa0",
              "<|endoftext|>", "_", "ß", "ª", "·", "​", "\0"]
     made_up = ["".join(chance.choices(parts[:chance.randint(7, len(parts))], k=chance.randint(0, 12))) for _ in range(5000)]
-    encoder = PieceEncoder(TOKENIZER)
+    encoder = WordEncoder(TOKENIZER)
     assert encoder.encode(made_up) == encoder.encode_whole(made_up)
 
 
 def test_token_files_and_sequences_hold_all_tokens(spark, docs, no_docs, texts, scratch):
     ids = {}
-    encoder = PieceEncoder(TOKENIZER)
+    encoder = WordEncoder(TOKENIZER)
     for i, t in texts:
         ids[i] = np.frombuffer(encoder.encode_whole([t or ""])[0], "<u4")
     token_files.write_token_files(docs, f"{scratch}/tokens", TOKENIZER)
