@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from casegrain.functions.text import collapse_whitespace, trim_whitespace
+from casegrain.functions.values import calendar_date
 from casegrain.operators.assemble import format_citations
 
 # Largest reporter vocabulary compiled into the extraction pattern.
@@ -54,6 +55,28 @@ def extract_case_citations(corpus: DataFrame, citations: DataFrame,
                          .alias("citations"))
 
 
+def statute_index(corpus: DataFrame, extracted: DataFrame) -> DataFrame:
+    """One row per cited federal statute section: how many opinions and courts cite it, how
+    often, and the first and last date of a citing opinion.
+
+    Mentions are counted per opinion first, so a section that most opinions cite costs one
+    narrow row for each of them.
+    """
+    def number(group: int) -> F.Column:
+        digits = F.regexp_extract("citation", r"^([0-9]+) U\.S\.C\. §§? ?([0-9]+)$", group)
+        return F.regexp_replace(digits, "^0+(?=[0-9])", "")
+
+    per_opinion = (extracted.select("opinion_id", F.explode("citations").alias("citation"))
+                   .filter(F.col("citation").rlike(_STATUTE_FULL))
+                   .groupBy("opinion_id", number(1).alias("title"), number(2).alias("section"))
+                   .agg(F.count("*").alias("n")))
+    dated = corpus.select("opinion_id", "court_id", calendar_date("date_filed").alias("filed"))
+    return (per_opinion.join(dated, "opinion_id").groupBy("title", "section")
+            .agg(F.count("*").alias("citing_opinions"), F.sum("n").alias("mentions"),
+                 F.countDistinct("court_id").alias("courts"), F.min("filed").alias("first_cited"),
+                 F.max("filed").alias("last_cited")))
+
+
 def citation_key(c) -> F.Column:
     return trim_whitespace(collapse_whitespace(c))
 

@@ -343,6 +343,20 @@ def extract_case_citations(spark, tables):
     return CI.extract_case_citations(corpus, K.clean_citations(raw.citations))
 
 
+def statute_index(spark, tables):
+    """Federal statute sections with the opinions and courts that cite them."""
+    raw = _raw(spark, tables)
+    corpus = saved_table(P.build_corpus(raw, P.CorpusOptions(summarize=False)), "corpus")
+    return CI.statute_index(corpus, CI.extract_case_citations(corpus, K.clean_citations(raw.citations)))
+
+
+def refresh_corpus(spark, tables):
+    """Merge the folder's ``opinion_updates`` into the corpus and report each opinion's change."""
+    from casegrain.plans import refresh
+
+    return refresh.refresh_corpus(_raw(spark, tables), S.scan_opinions(spark, _path(tables, "opinion_updates")))
+
+
 def enrich_in_batches(spark, tables):
     """Document vectors of whole opinion texts through the generic batched enricher,
     using the offline hashing model in batches of 32 texts."""
