@@ -27,7 +27,7 @@ from casegrain.session import ship_package
 
 END_WORD, BEFORE_TEXT = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 #: Classes: so many single words, then so many groups of words.
-SINGLES, GROUPS = 31, 33
+SINGLES, GROUPS = 23, 25
 CLASSES = SINGLES + GROUPS
 FEATURE_ROWS = 1 << 14
 #: Counts of at most this many frequent words are broadcast.
