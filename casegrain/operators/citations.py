@@ -2,36 +2,50 @@
 cite, counted, ranked by a damped random walk and summarised per court.
 
 Extraction is one native regular expression per row. Its reporter vocabulary comes
-from the citation table itself (distinct reporter names, a small dictionary whose size is
-checked before it is shipped to tasks inside the expression).
+from the citation table itself: distinct reporter names, which grow with the number of
+published reporters, not with cases. Names that begin alike share that part of the
+expression, so the time for one text hardly depends on how many there are.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from casegrain.functions.text import collapse_whitespace, trim_whitespace
+from casegrain.functions.text import blocks, collapse_whitespace, sentences, trim_whitespace
 from casegrain.functions.values import calendar_date
 from casegrain.operators.assemble import format_citations
+from casegrain.operators.texts import PASSAGE_SENTENCES
 
-# Largest reporter vocabulary compiled into the extraction pattern.
-MAX_REPORTERS = 20_000
 STATUTE = r"[0-9]+ U\.S\.C\. §§? ?[0-9]+"
 _STATUTE_FULL = "^" + STATUTE + "$"
+# Stands around a citation's number; Unicode reserves it for use inside a program.
+_MARK = "\ufdd0"
 
 
-def reporter_vocabulary(citations: DataFrame, limit: int = MAX_REPORTERS) -> list[str]:
-    """Distinct trimmed reporter names that contain a letter, longest first."""
+def reporter_vocabulary(citations: DataFrame) -> list[str]:
+    """Distinct trimmed reporter names that contain a letter, in alphabetical order."""
     names = (citations.select(F.trim(F.col("reporter")).alias("r"))
              .filter(F.col("r").isNotNull() & F.col("r").rlike(r"\p{L}"))
-             .distinct().limit(limit + 1).collect())
-    if len(names) > limit:
-        raise ValueError(f"more than {limit} distinct reporters; raise the limit explicitly")
-    return sorted((row.r for row in names), key=lambda r: (-len(r), r))
+             .distinct().collect())
+    return sorted(row.r for row in names)
+
+
+def any_of(names: list[str]) -> str:
+    """A pattern for any of the names that tries longer ones first."""
+    branches = []
+    for _, group in groupby(sorted(filter(None, set(names))), key=lambda name: name[0]):
+        alike = list(group)
+        start = commonprefix(alike)
+        branches.append(re.escape(start) + any_of([name[len(start):] for name in alike]))
+    if not branches:
+        return ""
+    return f"(?:{'|'.join(branches)})" + ("?" if "" in names else "")
 
 
 def citation_pattern(reporters: list[str]) -> str:
@@ -39,8 +53,7 @@ def citation_pattern(reporters: list[str]) -> str:
     federal statute citations; the longest reporter wins at a place."""
     alternatives = [STATUTE]
     if reporters:
-        names = "|".join(re.escape(r) for r in reporters)
-        alternatives.insert(0, r"(?<![\p{L}\p{N}])[0-9]+ (?:" + names + r") [0-9]+(?![\p{L}\p{N}])")
+        alternatives.insert(0, r"(?<![\p{L}\p{N}])[0-9]+ " + any_of(reporters) + r" [0-9]+(?![\p{L}\p{N}])")
     return "|".join(alternatives)
 
 
@@ -92,16 +105,52 @@ def resolve_outbound_citations(extracted: DataFrame, citations: DataFrame) -> Da
                 .filter(~F.col("cite").rlike(_STATUTE_FULL))
                 .select("opinion_id", citation_key(F.col("cite")).alias("key"))
                 .groupBy("opinion_id", "key").agg(F.count("*").alias("n")))
-    index = (format_citations(citations)
-             .filter(F.col("citation").isNotNull() & F.col("cluster_id").isNotNull())
-             .select(citation_key(F.col("citation")).alias("key"),
-                     F.col("cluster_id").alias("cited_cluster_id"))
-             .distinct())
-    return (mentions.join(index, "key")
+    return (mentions.join(citation_index(citations), "key")
             .groupBy("opinion_id", "cited_cluster_id")
             .agg(F.sum("n").cast("bigint").alias("mentions")))
 
 
+def citation_index(citations: DataFrame) -> DataFrame:
+    """``key``, a citation as texts write it, and each decision it names."""
+    return (format_citations(citations)
+            .filter(F.col("citation").isNotNull() & F.col("cluster_id").isNotNull())
+            .select(citation_key(F.col("citation")).alias("key"),
+                    F.col("cluster_id").alias("cited_cluster_id"))
+            .distinct())
+
+
+def citing_references(corpus: DataFrame, citations: DataFrame) -> DataFrame:
+    """One row per cited decision and passage that cites it, with the citing court and date.
+
+    ``mentions`` counts the passage's citations that lead to the decision. Citations are found
+    in the whole text and numbered there before it is cut into passages, so one that runs on
+    into the next passage belongs to the one it starts in. Passages are cut and citations
+    counted within each row.
+    """
+    pattern = citation_pattern(reporter_vocabulary(citations))
+    text = F.coalesce("plain_text", F.lit(""))
+    starts = F.split(F.regexp_replace(text, pattern, _MARK + "$0"), _MARK, -1)
+    numbered = F.array_join(F.transform(starts, lambda part, i: F.when(i == 0, part).otherwise(
+        F.concat(F.lit(_MARK), i.cast("string"), F.lit(_MARK), part))), "")
+    number = f"{_MARK}([0-9]+){_MARK}"
+    passages = (corpus.select(
+        "opinion_id", "court_id", calendar_date("date_filed").alias("citing_date"),
+        F.regexp_extract_all(text, F.lit(pattern), 0).alias("found"),
+        F.posexplode(blocks(sentences(numbered), PASSAGE_SENTENCES)).alias("position", "numbered"))
+        .filter(F.contains("numbered", F.lit(_MARK))))
+    cited = F.transform(F.regexp_extract_all("numbered", F.lit(number), 1),
+                        lambda i: F.get("found", i.cast("int") - 1))
+    keys = F.transform(F.filter(cited, lambda c: ~c.rlike(_STATUTE_FULL)), citation_key)
+    mentions = (passages.select("opinion_id", "position", F.regexp_replace("numbered", number, "").alias("passage"),
+                                "court_id", "citing_date", keys.alias("keys"))
+                .select("*", F.explode(F.array_distinct("keys")).alias("key"))
+                .withColumn("n", F.size(F.filter("keys", lambda k: k == F.col("key")))).drop("keys"))
+    return (mentions.join(citation_index(citations), "key")
+            .groupBy("cited_cluster_id", "opinion_id", "position")
+            .agg(F.first("passage").alias("passage"), F.first("court_id").alias("court_id"),
+                 F.first("citing_date").alias("citing_date"), F.sum("n").alias("mentions")))
+
+
 def inbound_citation_counts(resolved: DataFrame) -> DataFrame:
     return (resolved.groupBy("cited_cluster_id")
             .agg(F.countDistinct("opinion_id").alias("citing_opinions"),

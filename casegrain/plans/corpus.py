@@ -105,6 +105,12 @@ def opinions_with_citations(raw: RawTables, options: CorpusOptions,
                                      cluster_citations(raw.citations), carry)
 
 
+def decisions_with_citations(raw: RawTables, options: CorpusOptions) -> DataFrame:
+    """Each decision of a selected court with its docket, court and citations."""
+    return docket_clusters(raw, options, carry_ltree=True).join(
+        cluster_citations(raw.citations), "cluster_id", "left")
+
+
 def build_corpus(raw: RawTables, options: CorpusOptions | None = None,
                  opinions: DataFrame | None = None, dedup: bool = True) -> DataFrame:
     """The corpus as a DataFrame (batch, or streaming when ``opinions`` is a stream)."""

@@ -186,6 +186,15 @@ def registry_court_match(spark, tables):
                                    scan_court_registry(spark, tables))
 
 
+def partition_scraped_cases(spark, tables):
+    """Scraped pages as case records with a known court and date, written by region."""
+    regions = CT.court_region_partition(clean_courts(spark, tables))
+    records = RG.scraped_case_records(scan_scraped_cases(spark, tables), scan_court_registry(spark, tables), regions)
+    path = fresh_work_dir(spark, "scraped-cases")
+    write_corpus(records, path)
+    return spark.read.schema(records.schema).parquet(path).select(*records.columns)
+
+
 def _florida_ids(spark, tables) -> list[str]:
     """Ids of the courts that name Florida, plus an unknown id and a repeat: a realistic
     id list for a state build."""
@@ -357,6 +366,16 @@ def refresh_corpus(spark, tables):
     return refresh.refresh_corpus(_raw(spark, tables), S.scan_opinions(spark, _path(tables, "opinion_updates")))
 
 
+def citing_references(spark, tables):
+    """The passages that cite each decision, from the corpus with ``opinion_updates`` merged in."""
+    from casegrain.plans import refresh
+
+    raw = _raw(spark, tables)
+    corpus = refresh.write_refreshed_corpus(raw, S.scan_opinions(spark, _path(tables, "opinion_updates")),
+                                            options=P.CorpusOptions(summarize=False))
+    return CI.citing_references(corpus, K.clean_citations(raw.citations))
+
+
 def enrich_in_batches(spark, tables):
     """Document vectors of whole opinion texts through the generic batched enricher,
     using the offline hashing model in batches of 32 texts."""

@@ -35,22 +35,29 @@ def newest_opinions(*deliveries: DataFrame) -> DataFrame:
             .drop("_turn", "_delivery"))
 
 
+def write_refreshed_corpus(raw: RawTables, updates: DataFrame, out: str | None = None,
+                           options: CorpusOptions | None = None) -> DataFrame:
+    """Write the corpus of the newest rows of both deliveries to ``out``, by default a new
+    folder in the work folder, and return what was written."""
+    out = out or fresh_work_dir(updates.sparkSession, "refreshed-corpus")
+    merged = replace(raw, opinions=newest_opinions(raw.opinions, updates))
+    write_corpus(build_corpus(merged, options or CorpusOptions()), out)
+    return scan_processed(updates.sparkSession, out)
+
+
 def refresh_corpus(raw: RawTables, updates: DataFrame, out: str | None = None,
                    options: CorpusOptions | None = None) -> DataFrame:
     """Write the corpus with ``updates`` merged in and report what became of each opinion.
 
-    The new corpus goes to ``out``, by default a new folder in the work folder; the old one
-    is only read. One row per opinion in either: ``opinion_id``, ``change`` (added, removed,
+    The new corpus is written as ``write_refreshed_corpus`` does; the old one is only read. One row per opinion in either: ``opinion_id``, ``change`` (added, removed,
     changed in text or decision, or unchanged) and its current decision, court, date and text,
     or the last ones of a removed opinion.
     """
     options = options or CorpusOptions()
-    out = out or fresh_work_dir(updates.sparkSession, "refreshed-corpus")
-    write_corpus(build_corpus(replace(raw, opinions=newest_opinions(raw.opinions, updates)), options), out)
     before = build_corpus(replace(raw, opinions=newest_opinions(raw.opinions)), replace(options, summarize=False))
     columns = ["opinion_id", *REPORTED]
     old = before.select(*(F.col(c).alias(f"old_{c}") for c in columns))
-    new = scan_processed(updates.sparkSession, out).select(*columns)
+    new = write_refreshed_corpus(raw, updates, out, options).select(*columns)
     same = F.col("plain_text").eqNullSafe(F.col("old_plain_text")) & F.col("cluster_id").eqNullSafe(F.col("old_cluster_id"))
     gone = F.col("opinion_id").isNull()
     change = (F.when(gone, "removed").when(F.col("old_opinion_id").isNull(), "added")

@@ -6,12 +6,14 @@ import json
 import os
 import uuid
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from casegrain.functions import text as T
 from casegrain.functions import values as V
 from casegrain.functions.courts import PRE_1891_CIRCUIT
 from casegrain.operators import enrich as E
+from casegrain.operators import nearest
 from casegrain.operators import search as X
 from casegrain.plans import index as IX
 from casegrain.plans import jobs
@@ -90,3 +92,19 @@ def test_nearest_passages_returns_ranked_rows_for_every_query(spark, data_root):
     assert len(rows) == 12 and {r["rank"] for r in rows} == {1, 2, 3}
     by_rank = {(r.query_id, r["rank"]): r.score for r in rows}
     assert all(by_rank[q, 1] >= by_rank[q, 2] >= by_rank[q, 3] for q, _ in by_rank)
+
+
+def test_nearest_passages_equal_a_full_comparison_in_any_blocks(spark):
+    """Made-up texts, some of them equal, so that ties occur."""
+    embedder = E.HashingEmbedder()
+    texts = [f"word{n % 7} other{n % 5} third{n % 3}" for n in range(40)]
+    passages = spark.createDataFrame([(str(n), 0, f"t{n}", v) for n, v in enumerate(embedder.embed(texts))],
+                                     "opinion_id string, position int, text_id string, embedding array<double>")
+    queries = [(f"q{n}", f"word{n} third1") for n in range(6)]
+    wanted = np.round(np.array(embedder.embed([t for _, t in queries])) @ np.array(embedder.embed(texts)).T, 9)
+    for block in (100, 2):
+        found = nearest.nearest_passages(passages, spark.createDataFrame(queries, "query_id string, text string"), 4, block=block)
+        scores = {}
+        for row in found.orderBy("query_id", "rank").collect():
+            scores.setdefault(row.query_id, []).append(round(row.score, 9))
+        assert scores == {q: sorted(wanted[n].tolist(), reverse=True)[:4] for n, (q, _) in enumerate(queries)}

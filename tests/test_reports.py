@@ -121,3 +121,20 @@ def test_scraped_case_text(spark):
     got = sorted(((r.url, r.text) for r in TX.scraped_case_text(pages).collect()),
                  key=lambda t: (t[0], t[1] or ""))
     assert got == [("u1", None), ("u1", "Held\u00a0for A.")]
+
+
+def test_scraped_records_get_a_clear_court_and_a_real_date(spark):
+    """Made-up registry entries and pages."""
+    registry = spark.createDataFrame([
+        ("a", "Court of Appeals", ["court of appeals"]), ("b", "Appeals", ["appeals", "("]), ("c", "Tax Court", ["tax"]),
+        ("d", "Tax Court", ["tax"]), ("e", None, ["bankruptcy"])], "id string, name string, regex array<string>")
+    pages = [("Court of APPEALS", "1998-03-14"), ("appeals court", "March 4, 1998"), ("appeals", " march 14, 1998 "),
+             ("tax court", "February 30, 1998"), ("Bankruptcy", "14 March 1998"), (None, None)]
+    scraped = spark.createDataFrame([("case", "<p>x</p>", "t", court, date, None, str(n)) for n, (court, date) in enumerate(pages)] * 2,
+                                    "type string, document string, title string, court string, date string, citation string, url string")
+    regions = spark.createDataFrame([("a", "FED"), ("a", "FED"), ("e", None)], "id string, region_partition string")
+    got = {r.url: (r.court_id, r.region_partition, str(r.date_filed)) for r in RG.scraped_case_records(scraped, registry, regions).collect()}
+    assert got == {"0": ("a", "FED", "1998-03-14"), "1": ("b", None, "1998-03-04"), "2": ("b", None, "1998-03-14"),
+                   "3": (None, None, "None"), "4": ("e", None, "None"), "5": (None, None, "None")}
+    whole, blocks = (RG.registry_court_match(scraped, registry, block).collect() for block in (100, 1))
+    assert sorted(whole) == sorted(blocks)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from casegrain import schemas
 from casegrain.plans import corpus as P
+from casegrain.plans import index as IX
+from casegrain.sinks.bulk import FileTransport
+from casegrain.sinks.parquet import write_corpus
 from casegrain.sources import versions as V
 from casegrain.sources.tables import scan_processed
 from casegrain.streaming import jobs as SJ
@@ -75,6 +78,22 @@ def test_corpus_stream_equals_batch(spark, scratch):
     assert streamed.count() == streamed.select("opinion_id").distinct().count()
 
 
+def test_passage_stream_equals_batch_after_a_replay(spark, scratch):
+    from tests_support import raw_tables
+
+    # The made-up tables name opinions "o1"; only numeric ids can be a passage's parent.
+    corpus = (P.build_corpus(raw_tables(spark), P.CorpusOptions(summarize=False))
+              .withColumn("opinion_id", F.translate("opinion_id", "o", "")))
+    write_corpus(corpus, f"{scratch}/corpus")
+    written = scan_processed(spark, f"{scratch}/corpus")
+    for attempt in ("first", "again"):
+        SJ.index_passages_stream(spark, f"{scratch}/corpus", FileTransport(f"{scratch}/bulk"), scratch, f"{scratch}/{attempt}")
+    wanted = sorted(r.doc_id for r in IX.index_passages(written)[0].collect())
+    streamed = spark.read.parquet(f"{scratch}/documents")
+    assert wanted and sorted(r.doc_id for r in streamed.collect()) == sorted(wanted * 2)
+    assert sorted(r.doc_id for r in FileTransport(f"{scratch}/bulk").read_documents(spark).collect()) == wanted
+
+
 def test_versions(spark, scratch):
     root = f"{scratch}/published"
     df = spark.range(3).select(F.col("id").cast("string").alias("id"))
