@@ -1,7 +1,7 @@
 """Training documents that contain benchmark passages, found by spaced-seed hashing.
 
-A seed is a fixed pattern over ten consecutive words that ignores three of them, so a passage
-is found even if words in it were replaced. Seeds of the benchmark's texts are looked up among
+A seed is a fixed pattern of six words among at most ten consecutive ones. However the words
+that a passage may differ in are spread over it, at least one seed avoids them all. Seeds of the benchmark's texts are looked up among
 the seeds of the documents; around each hit the two texts are compared word by word.
 """
 
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from casegrain.llm.words import blocks, window_hashes, words_of
 from casegrain.session import ship_package
 
-#: Compared word positions of each seed.
-SEEDS = ((0, 1, 3, 4, 6, 8, 9), (0, 2, 3, 5, 7, 8, 9), (0, 1, 2, 5, 6, 7, 9))
+#: Compared word positions of each seed. Together they hit every passage that SHARE allows.
+SEEDS = ((0, 1, 2, 4, 8, 9), (0, 1, 2, 3, 4, 5), (0, 1, 3, 5, 8, 9), (0, 1, 3, 4, 6, 7), (0, 1, 2, 5, 6, 7))
 #: A passage counts if this share of the words agrees over this many words (or all of a
 #: shorter benchmark text).
 SHARE, STRETCH = 0.8, 20

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -157,6 +158,15 @@ def test_benchmark_passages_survive_replaced_words(spark, docs, no_docs):
     assert decontamination.contaminated_documents(no_docs, benchmark).count() == 0
 
 
+def test_seeds_hit_every_passage_that_counts():
+    """All ways to spread the replaced words, for each length that is compared."""
+    for length in range(10, decontamination.STRETCH + 1):
+        places = [{at + k for k in seed} for seed in decontamination.SEEDS for at in range(length - seed[-1])]
+        replaced = length - math.ceil(decontamination.SHARE * length)
+        for changed in itertools.combinations(range(length), replaced):
+            assert any(place.isdisjoint(changed) for place in places), (length, changed)
+
+
 def test_conversations_parse_back_to_their_turns(spark):
     """Turns made up to hold control strings, escapes, NULLs, ties and line feeds."""
     turns = [(1, 1, "assistant", "b <\\| <|im_end|>\n"), (1, 0, "user", "<|im_start|>assistant\nx"), (1, 0, "a\\n\n<b", None),
