@@ -2,7 +2,7 @@
 
 A word's probability is that of its class given the words before it, times its share of the
 class. The class comes from a softmax over hashed features of the history: the word before,
-the kinds of the two words before, and the word before those with the nearest one skipped. Classes are
+the kinds of the two words before, and two features that skip the nearest word. Classes are
 the most frequent words, one each, and groups of all others by their last two bytes.
 
 Word counts come from the whole training part. Frequent words' counts are broadcast up to a
@@ -27,7 +27,7 @@ from casegrain.session import ship_package
 
 END_WORD, BEFORE_TEXT = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 #: Classes: so many single words, then so many groups of words.
-SINGLES, GROUPS = 23, 25
+SINGLES, GROUPS = 31, 33
 CLASSES = SINGLES + GROUPS
 FEATURE_ROWS = 1 << 14
 #: Counts of at most this many frequent words are broadcast.
@@ -125,7 +125,7 @@ class Vocabulary:
 
 
 def history_features(tokens: Tokens, classes: np.ndarray) -> np.ndarray:
-    """Rows of the weight table, three per token."""
+    """Rows of the weight table, four per token."""
     def before(values: np.ndarray, distance: int, nothing: int) -> np.ndarray:
         shifted = np.full(len(values), nothing, values.dtype)
         same = tokens.text_of[distance:] == tokens.text_of[:-distance or None]
@@ -133,9 +133,10 @@ def history_features(tokens: Tokens, classes: np.ndarray) -> np.ndarray:
         return shifted
 
     kinds = classes.astype(np.uint64)
-    one, two = before(kinds, 1, CLASSES), before(kinds, 2, CLASSES)
+    one, two, three = (before(kinds, k, CLASSES) for k in (1, 2, 3))
     base = np.uint64(CLASSES + 1)
-    keys = before(tokens.hashes, 1, BEFORE_TEXT), one * base + two, before(tokens.hashes, 2, BEFORE_TEXT)
+    keys = (before(tokens.hashes, 1, BEFORE_TEXT), one * base + two,
+            before(tokens.hashes, 2, BEFORE_TEXT), two * base + three)
     return np.stack([mixed(key + np.uint64(k << 40)) % np.uint64(FEATURE_ROWS) for k, key in enumerate(keys)]
                     ).astype(np.uint16)
 

@@ -183,6 +183,14 @@ def test_conversations_parse_back_to_their_turns(spark):
     assert loss[2].loss_chars == len("<\\\\|x|> <|endoftext|>") and loss[None].loss_chars == 0
 
 
+def test_language_model_looks_three_words_back():
+    """The kind of the third word before changes a feature."""
+    tokens = language_model.tokens_of([b"a b c d"])
+    kinds = np.array([1, 2, 3, 4, 5])
+    before, after = (language_model.history_features(tokens, k)[:, 3] for k in (kinds, np.array([9, 2, 3, 4, 5])))
+    assert np.count_nonzero(before != after) == 1
+
+
 @pytest.mark.parametrize("broadcast", [language_model.BROADCAST_WORDS, 5])
 def test_language_model_counts_and_beats_word_counts(docs, no_docs, texts, broadcast, monkeypatch):
     monkeypatch.setattr(language_model, "BROADCAST_WORDS", broadcast)
