@@ -19,6 +19,15 @@ def test_quality_of_unseen_documents(spark, data_root):
     assert sum(r.kept == (r.quality == 1) for r in rows) > 0.97 * len(rows)
 
 
+def test_all_documents_without_a_label_take_part_in_co_training(spark, data_root, monkeypatch):
+    folder, pools, surest = f"{data_root}/sf0.1", [], quality_classifier._surest
+    monkeypatch.setattr(quality_classifier, "_surest", lambda pool, *rest: pools.append(pool) or surest(pool, *rest))
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    quality_classifier.score_quality(docs, labels)
+    without = docs.join(labels.where("quality is not null"), "doc_id", "left_anti")
+    assert sorted(r.doc_id for r in pools[0].select("doc_id").collect()) == sorted(r.doc_id for r in without.select("doc_id").collect())
+
+
 def test_toxicity_of_unseen_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     seen, unseen = _split(spark, folder, "toxic")
