@@ -25,6 +25,8 @@ from casegrain.session import ship_package
 LENGTH = 200
 NAME_BYTES = 80
 PLACE_BITS = 26
+#: Longer texts are handled in overlapping parts, to bound memory and places.
+PART_BYTES = 1 << 23
 
 
 class Hasher:
@@ -76,26 +78,31 @@ def sampled_positions(texts: list[bytes]) -> dict[str, np.ndarray]:
             "surroundings": hashed(begin, begin + strings - 1 + LENGTH).view(np.int64)}
 
 
-def _pieces(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
-    """Blocks whose places fit into PLACE_BITS; a longer single text is refused."""
+def _parts(text: bytes, longest: int) -> Iterator[tuple[int, bytes]]:
+    """Parts of a text with their starts; each string of LENGTH bytes starts in exactly one part."""
+    for start in range(0, max(len(text) - LENGTH + 1, 1), longest - LENGTH + 1):
+        yield start, text[start:start + longest]
+
+
+def _pieces(texts: list[bytes], longest: int = PART_BYTES) -> Iterator[tuple[int, int, list[bytes]]]:
+    """Blocks of at most about ``longest`` bytes: the first text's number, its start and the texts."""
     for first, block in blocks(texts):
-        if sum(map(len, block)) >> PLACE_BITS:
-            for k, text in enumerate(block):
-                if len(text) >> PLACE_BITS:
-                    raise ValueError(f"a text has {len(text)} bytes; at most {1 << PLACE_BITS} are supported")
-                yield first + k, [text]
+        if sum(map(len, block)) <= longest:
+            yield first, 0, block
         else:
-            yield first, block
+            for k, text in enumerate(block):
+                for start, part in _parts(text, longest):
+                    yield first + k, start, [part]
 
 
 def _positions(docs: DataFrame) -> DataFrame:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in _pieces([t.encode() for t in batch.column(2).to_pylist()]):
+            for first, offset, texts in _pieces([t.encode() for t in batch.column(2).to_pylist()]):
                 found = sampled_positions(texts)
                 rows = pa.array(first + found["text"])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(found["start"], pa.int32()),
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(offset + found["start"], pa.int32()),
                      pa.array(found["strings"], pa.int32()), pa.array(found["name"]), pa.array(found["surroundings"])],
                     ["key", "doc_id", "start", "strings", "name", "surroundings"])
 
@@ -113,11 +120,16 @@ def _compared_strings(suspects: DataFrame) -> DataFrame:
                     continue
                 starts = np.concatenate([np.arange(m["start"], m["start"] + m["strings"]) for m in compared])
                 whole = np.repeat([m["whole"] for m in compared], [m["strings"] for m in compared])
-                hashes = Hasher(np.frombuffer(text.encode(), np.uint8))(starts, starts + LENGTH)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([key] * len(starts), pa.int64()), pa.array([doc_id] * len(starts), pa.int64()),
-                     pa.array(starts, pa.int32()), pa.array(whole), pa.array(hashes.view(np.int64))],
-                    ["key", "doc_id", "start", "whole", "string"])
+                for offset, part in _parts(text.encode(), PART_BYTES):
+                    here = (starts >= offset) & (starts <= offset + len(part) - LENGTH)
+                    own = starts[here]
+                    if not len(own):
+                        continue
+                    hashes = Hasher(np.frombuffer(part, np.uint8))(own - offset, own - offset + LENGTH)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([key] * len(own), pa.int64()), pa.array([doc_id] * len(own), pa.int64()),
+                         pa.array(own, pa.int32()), pa.array(whole[here]), pa.array(hashes.view(np.int64))],
+                        ["key", "doc_id", "start", "whole", "string"])
 
     same = Window.partitionBy("string")
     return (suspects.select("key", "doc_id", "text", "marks")

@@ -126,6 +126,32 @@ def test_repeated_text_equals_all_windows(docs, no_docs, texts):
     assert repeated_text.remove_repeated_text(no_docs).count() == 0
 
 
+def test_long_texts_are_sampled_in_parts():
+    """Every string is in one part, and a repeated one has the same name wherever it stands."""
+    chance = random.Random(4)
+    repeated = chance.randbytes(300)
+    text = chance.randbytes(2100) + repeated + chance.randbytes(3333) + repeated
+    strings, names = [], {}
+    for number, offset, parts in repeated_text._pieces([text, b"short"], 1000):
+        found = repeated_text.sampled_positions(parts)
+        for start, count, name in zip(found["start"], found["strings"], found["name"]):
+            strings += range(offset + start, offset + start + count)
+            names |= dict.fromkeys(range(offset + start, offset + start + count), name)
+    assert strings == list(range(len(text) - repeated_text.LENGTH + 1))
+    assert all(names[2100 + k] == names[5733 + k] for k in range(101))
+
+
+def test_texts_over_64_mb_keep_their_result(spark):
+    """A repeated passage at both ends of a long text, and in a short one."""
+    chance = random.Random(5)
+    passage = chance.randbytes(150).hex()
+    long = passage + chance.randbytes(34_000_000).hex() + passage
+    docs = spark.createDataFrame([(1, passage + "end")], "doc_id long, text string").union(
+        spark.createDataFrame([(2, long)], "doc_id long, text string"))
+    found = repeated_text.remove_repeated_text(docs).select("doc_id", "n_bytes", "n_removed", "n_spans").collect()
+    assert set(map(tuple, found)) == {(1, 303, 300, 1), (2, len(long), 600, 2)}
+
+
 def test_quality_counts_and_cascade(docs, texts):
     want = Counter()
     for i, t in texts:
