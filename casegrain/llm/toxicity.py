@@ -23,9 +23,6 @@ from casegrain.session import ship_package
 LABELLED_ROWS = 5000
 #: Words per category that the models look for, and documents a word must occur in.
 TELLING_WORDS, LEAST_DOCUMENTS = 200, 4
-#: Words that place a toxic text in a category.
-INSULTS = ("idiot", "moron", "fool", "loser", "clown", "jerk", "imbecile", "liar")
-CONTEMPT = ("trash", "garbage", "scum", "filth", "worthless", "pathetic", "disgusting", "stupid", "useless")
 
 
 def word_sets(texts: list[bytes]) -> list[np.ndarray]:
@@ -77,37 +74,55 @@ class Chain:
         return 1 / (1 + np.exp(-x[:, len(self.words):]))
 
 
-def toxicity_categories(labelled: DataFrame) -> DataFrame:
-    """Split the one flag ``toxic`` into ``insult``, ``contempt`` and ``toxic`` itself, by word lists."""
-    has = lambda words: F.expr("toxic = 1") & F.lower("text").rlike(rf"\b({'|'.join(words)})\b")
-    return labelled.select("doc_id", "text", *(F.coalesce(c.cast("double"), F.lit(0.0)).alias(name) for name, c in (
-        ("insult", has(INSULTS)), ("contempt", has(CONTEMPT)), ("toxic", F.col("toxic")))))
+def toxic_kinds(sets: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Which of two kinds of toxic text each text is, by the telling words it has.
+
+    The words come from the labelled texts of all languages. Those that occur together form a
+    kind; a toxic text can be of both kinds, or of none if it has no telling word.
+    """
+    kinds = np.zeros((len(sets), 2))
+    words = np.sort(telling_words(sets, toxic)) if sets else np.empty(0, np.uint64)
+    found = np.array([np.isin(words, own, assume_unique=True) for own in sets], float).reshape(len(sets), len(words))
+    ones = toxic == 1
+    if not ones.any() or ones.all():
+        return kinds
+    found = found[:, found[ones].mean(axis=0) > found[~ones].mean(axis=0)]
+    if found.shape[1] < 2:
+        return kinds
+    together = found[ones].T @ found[ones] + 1 / ones.sum()
+    size = np.sqrt(together.sum(axis=0))
+    side = np.linalg.eigh(together / np.outer(size, size))[1][:, -2] / size
+    side *= np.sign(side[np.argmax(np.abs(side))])
+    for k, group in enumerate((side > 0, side <= 0)):
+        kinds[:, k] = ones & (found[:, group].sum(axis=1) > 0)
+    return kinds
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """One row per document: ``doc_id``, a probability per category and ``toxic``.
 
-    ``labels`` has doc_id and toxic (0 or 1). The chain goes from insult and contempt to the
-    overall verdict and is fitted on at most LABELLED_ROWS documents. NULL texts have no
+    ``labels`` has doc_id and toxic (0 or 1). The chain goes from two kinds of toxic text,
+    which the labelled texts' own words define, to the overall verdict and is fitted on at most LABELLED_ROWS documents. NULL texts have no
     words; without labels every probability is one half and nothing is called toxic;
     repeated rows are scored each.
     """
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    names = ["insult", "contempt", "toxic"]
+    names = ["kind_1", "kind_2", "toxic"]
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in blocks([(t or "").encode() for t in batch.column(1).to_pylist()]):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([s.view(np.int64) for s in word_sets(texts)], pa.list_(pa.int64())),
-                     *(batch.column(k + 2).slice(first, len(texts)) for k in range(3))], ["words", *names])
+                     batch.column(2).slice(first, len(texts))], ["words", "toxic"])
 
     chosen = labelled_sample(docs, labels.select("doc_id", "toxic").where("toxic is not null"), LABELLED_ROWS)
-    rows = (toxicity_categories(chosen)
-            .mapInArrow(sets, "words array<long>, insult double, contempt double, toxic double").toPandas())
-    chain = Chain([np.asarray(w, np.int64).view(np.uint64) for w in rows["words"]], rows[names].to_numpy())
+    rows = (chosen.select("doc_id", "text", F.col("toxic").cast("double"))
+            .mapInArrow(sets, "words array<long>, toxic double").toPandas())
+    own, toxic = [np.asarray(w, np.int64).view(np.uint64) for w in rows["words"]], rows["toxic"].to_numpy(float)
+    chain = Chain(own, np.column_stack([toxic_kinds(own, toxic), toxic]))
     shared = spark.sparkContext.broadcast(chain)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,5 +133,5 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -
                     [batch.column(0).slice(first, len(texts)), *(pa.array(p[:, k]) for k in range(3)),
                      pa.array(p[:, 2] > threshold)], ["doc_id", *(f"{n}_score" for n in names), "toxic"])
 
-    return docs.mapInArrow(score, "doc_id long, insult_score double, contempt_score double, "
+    return docs.mapInArrow(score, "doc_id long, kind_1_score double, kind_2_score double, "
                                   "toxic_score double, toxic boolean")

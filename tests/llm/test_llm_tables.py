@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 import corpus_pipeline
 from casegrain.llm import jobs, quality_classifier, toxicity
 
@@ -37,6 +39,16 @@ def test_toxicity_of_unseen_documents(spark, data_root):
     assert sum(r.found and r.toxic for r in rows) > 0.7 * sum(r.toxic for r in rows)
 
 
+def test_toxic_texts_of_every_language_have_a_kind(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    rows = docs.join(labels, "doc_id").where("toxic is not null").select("text", "lang", "toxic").collect()
+    kinds = toxicity.toxic_kinds(toxicity.word_sets([(r.text or "").encode() for r in rows]), np.array([r.toxic for r in rows]))
+    for lang in ("en", "de", "fr", "es"):
+        own = [any(k) for r, k in zip(rows, kinds) if r.toxic and r.lang == lang]
+        assert sum(own) > 0.5 * len(own), (lang, sum(own), len(own))
+
+
 def test_classifiers_without_labels_or_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").limit(9)
     labels = spark.read.parquet(f"{data_root}/sf0.001/labels.parquet").limit(0)
