@@ -438,15 +438,14 @@ def embed_passages(spark, tables):
     return IX.embed_corpus_passages(_corpus(spark, tables, False))
 
 
-def nearest_passages(spark, tables, k: int = 10, queries: int = 20):
+def nearest_passages(spark, tables, k: int = 10):
     """Top-``k`` passages by cosine similarity for query vectors made from the case
-    names of ``queries`` decisions of the corpus, chosen by a hash of their ids."""
+    names of all decisions of the corpus whose id is divisible by 100."""
     from casegrain.operators.nearest import nearest_passages as nearest
 
     corpus = saved_table(_corpus(spark, tables, False), "corpus")
-    query_texts = (corpus.where("case_name is not null")
-                   .groupBy(F.col("cluster_id").alias("query_id")).agg(F.min("case_name").alias("text"))
-                   .orderBy(F.xxhash64("query_id"), "query_id").limit(queries))
+    query_texts = (corpus.where("case_name is not null and cast(cluster_id as long) % 100 = 0")
+                   .groupBy(F.col("cluster_id").alias("query_id")).agg(F.min("case_name").alias("text")))
     passages = IX.embed_corpus_passages(corpus)
     return nearest(passages, query_texts, k)
 

@@ -88,8 +88,12 @@ def test_quarantined_rows_are_saved_whole(spark, data_root):
 
 
 def test_nearest_passages_returns_ranked_rows_for_every_query(spark, data_root):
-    rows = jobs.nearest_passages(spark, f"{data_root}/sf0.001", k=3, queries=4).collect()
-    assert len(rows) == 12 and {r["rank"] for r in rows} == {1, 2, 3}
+    folder = f"{data_root}/sf0.01"
+    rows = jobs.nearest_passages(spark, folder, k=3).collect()
+    named = jobs.process_opinions(spark, folder).where("case_name is not null").select("cluster_id").distinct().collect()
+    wanted = {r.cluster_id for r in named if int(r.cluster_id) % 100 == 0}
+    assert wanted and {r.query_id for r in rows} == wanted
+    assert len(rows) == 3 * len(wanted) and {r["rank"] for r in rows} == {1, 2, 3}
     by_rank = {(r.query_id, r["rank"]): r.score for r in rows}
     assert all(by_rank[q, 1] >= by_rank[q, 2] >= by_rank[q, 3] for q, _ in by_rank)
 
