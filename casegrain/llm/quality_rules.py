@@ -24,8 +24,8 @@ CAPITALS = bytes(range(65, 91))
 SMALL_LETTERS = bytes(range(97, 123))
 MARKS = b"!?"
 WINDOW = 8
-#: Rows that the rules' cost and selectivity are measured on.
-SAMPLE_ROWS = 2000
+#: First rows of each partition that the rules' cost and selectivity are measured on.
+SAMPLE_ROWS = 250
 SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
           "n_repeat_words long, base_failed boolean, kept boolean")
 
@@ -70,14 +70,24 @@ def duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def ordered_rules(texts: list[bytes], rules: tuple[Rule, ...] = RULES) -> tuple[Rule, ...]:
-    """The rules by rejected sample texts per second, best first."""
-    def gain(rule: Rule) -> float:
-        began = time.perf_counter()
-        rejected = sum(map(rule, texts))
-        return rejected / max(time.perf_counter() - began, 1e-9)
+def ordered_rules(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> tuple[Rule, ...]:
+    """The rules by rejected texts per second, best first; ``texts`` has one column and stays in its tasks."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seconds, rejected = [0.0] * len(rules), [0] * len(rules)
+        for batch in batches:
+            for text in batch.column(0):
+                data = text.as_py().encode()
+                for k, rule in enumerate(rules):
+                    began = time.perf_counter()
+                    rejected[k] += bool(rule(data))
+                    seconds[k] += time.perf_counter() - began
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(rules)), pa.int32()), pa.array(seconds, pa.float64()),
+                                          pa.array(rejected, pa.int64())], ["rule", "seconds", "rejected"])
 
-    return tuple(sorted(rules, key=gain, reverse=True))
+    measured = (texts.mapInArrow(measure, "rule int, seconds double, rejected long")
+                .groupBy("rule").agg(F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected")).collect())
+    gain = {row.rule: row.rejected / max(row.seconds, 1e-9) for row in measured}
+    return tuple(rules[k] for k in sorted(range(len(rules)), key=lambda k: -gain.get(k, 0)))
 
 
 def text_counts(texts: list[bytes]) -> dict[str, np.ndarray]:
@@ -109,8 +119,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sample = [row.text.encode() for row in docs.select("text").where("text is not null").limit(SAMPLE_ROWS).collect()]
-    cascade = ordered_rules(sample, rules)
+    in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    cascade = ordered_rules(docs.select("text").where(in_partition < SAMPLE_ROWS).where("text is not null"), rules)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -165,9 +165,17 @@ def test_quality_counts_and_cascade(docs, texts):
     assert Counter(map(tuple, quality_rules.judge_quality(docs).collect())) == want
 
 
-def test_rules_that_reject_more_for_their_cost_come_first():
+def test_rules_that_reject_more_for_their_cost_come_first(spark):
     never, always = (lambda text: False), (lambda text: True)
-    assert quality_rules.ordered_rules([b"x"] * 50, (never, always)) == (always, never)
+    texts = spark.createDataFrame([("x",)] * 50, "text string")
+    assert quality_rules.ordered_rules(texts, (never, always)) == (always, never)
+
+
+def test_rules_are_ordered_without_collecting_texts(spark):
+    """The first texts together are larger than all results that Spark may return."""
+    parts = F.transform(F.sequence(F.lit(1), F.lit(1 << 14)), lambda k: F.sha2((F.col("id") * (1 << 14) + k).cast("string"), 256))
+    docs = spark.range(0, 1100, 1, 5).select(F.col("id").alias("doc_id"), F.array_join(parts, "").alias("text"))
+    assert quality_rules.judge_quality(docs).columns[0] == "doc_id"
 
 
 def test_benchmark_passages_survive_replaced_words(spark, docs, no_docs):
