@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casegrain.llm import (chat_format, checksums, decontamination, language_model, packing, quality_classifier,
-                           quality_rules, repeated_text, simhash_dedup, token_files, toxicity)
+from casegrain.llm import (chat_format, checksums, decontamination, language_model, manifest, nearest_vectors,
+                           packing, quality_classifier, quality_rules, repeated_text, simhash_dedup, token_files, toxicity, whitening)
 from casegrain.session import fresh_work_dir
 
 
@@ -77,3 +77,31 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove passages of 200 bytes or more that repeat anywhere from all documents, and report what went."""
     return repeated_text.remove_repeated_text(_table(spark, folder, "documents")).drop("kept", "carried")
+
+
+def checked_against_manifest(docs: DataFrame) -> DataFrame:
+    """Build the manifest of ``docs`` and check each document, as received, against it.
+
+    ``docs`` holds the columns doc_id, source, lang, n_chars and text, and ``received``, the text
+    that someone claims to be the document's.
+    """
+    rest = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "source", manifest.row_digest(*rest, F.col("text")).alias("leaf"),
+                         manifest.row_digest(*rest, F.col("received")).alias("received"))
+    built = manifest.build_manifest(leaves)
+    return manifest.prove(built, built.leaves).select(
+        "row.doc_id", F.col("digest").alias("leaf"), "subroot", F.lit(built.root).alias("root"),
+        manifest.siblings_digest(F.col("path")).alias("proof_sha256"),
+        manifest.folded(F.col("row.received"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Project all embeddings on their 16 leading principal components."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 20 nearest embeddings of every one whose id is divisible by 20."""
+    rows = _table(spark, folder, "embeddings")
+    return nearest_vectors.nearest_vectors(rows, rows.where("vec_id % 20 = 0"))
