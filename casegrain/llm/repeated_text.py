@@ -110,8 +110,8 @@ def _positions(docs: DataFrame) -> DataFrame:
         sample, "key long, doc_id long, start int, strings int, name long, surroundings long")
 
 
-def _compared_strings(suspects: DataFrame) -> DataFrame:
-    """Starts of repeated strings where only the names agreed: ``key``, ``doc_id``, ``starts``."""
+def _compared_strings(suspects: DataFrame, keep_first: bool) -> DataFrame:
+    """Starts of strings to remove where only the names agreed: ``key``, ``doc_id``, ``starts``."""
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, doc_id, text, marks in zip(*(c.to_pylist() for c in batch.columns)):
@@ -132,9 +132,11 @@ def _compared_strings(suspects: DataFrame) -> DataFrame:
                         ["key", "doc_id", "start", "whole", "string"])
 
     same = Window.partitionBy("string")
+    repeated = (F.row_number().over(same.orderBy("key", "start")) > 1 if keep_first
+                else (F.count("*").over(same) > 1) & ~F.col("whole"))
     return (suspects.select("key", "doc_id", "text", "marks")
             .mapInArrow(strings, "key long, doc_id long, start int, whole boolean, string long")
-            .withColumn("copies", F.count("*").over(same)).where("copies > 1 and not whole")
+            .withColumn("repeated", repeated).where("repeated")
             .groupBy("key", "doc_id").agg(F.collect_list("start").alias("starts")))
 
 
@@ -158,13 +160,13 @@ CUT_SCHEMA = "n_removed long, n_spans long, kept_sha256 string, kept string"
 
 def _cut_text(text: str, marks: list, starts: list | None) -> tuple[int, int, str, str | None]:
     data = text.encode()
-    spans = [(m["start"], m["start"] + m["strings"] - 1 + LENGTH) for m in marks if m["whole"]]
+    spans = [(m["start"], m["start"] + m["strings"] - 1 + LENGTH) for m in marks if m["removed"]]
     kept, stretches = _cut(data, spans + [(s, s + LENGTH) for s in starts or ()])
     return len(data) - len(kept), stretches, sha256(kept).hexdigest(), kept.decode(errors="ignore") if stretches else None
 
 
 def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         carried: tuple[str, ...] = ()) -> DataFrame:
+                         carried: tuple[str, ...] = (), keep_first: bool = False) -> DataFrame:
     """Remove every byte covered by a string of LENGTH bytes that also starts anywhere else.
 
     One row per input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (separate stretches
@@ -172,6 +174,10 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     and ``carried``, a struct of the input columns named so. All copies go, strings may overlap,
     and none crosses documents. NULL texts count as empty; repeated rows are copies of each
     other; an empty table gives an empty result.
+
+    With ``keep_first`` one copy of each string stays, all those that two documents share in the
+    same one. Rows must then differ in id or text, and text that overlaps its own copy still
+    goes, such as a long run of one character.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
@@ -185,13 +191,14 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # One of each group of agreeing surroundings is compared with the others of its name.
     marks = shared.select("key", "doc_id", F.struct(
         "start", "strings", (F.col("agreeing") > 1).alias("whole"),
+        F.expr("agreeing > 1 and turn > 1" if keep_first else "agreeing > 1").alias("removed"),
         F.expr("named > agreeing and turn = 1").alias("compared")).alias("mark"))
     marks = (marks.where("mark.whole or mark.compared").groupBy("key", "doc_id")
              .agg(F.collect_list("mark").alias("marks")))
     rows = saved(docs.join(marks, _same_row(docs, marks), "left").select(
         docs["key"], docs["doc_id"], "text", "carried", "marks"), "suspects")
     suspects = rows.where("marks is not null")
-    starts = _compared_strings(suspects)
+    starts = _compared_strings(suspects, keep_first)
     cut = F.udf(_cut_text, CUT_SCHEMA, useArrow=True)
     changed = (suspects.join(starts, _same_row(suspects, starts), "left")
                .select(suspects["doc_id"], "text", "carried", cut("text", "marks", "starts").alias("cut")))

@@ -16,9 +16,10 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from casegrain.llm import (chat_format, checksums, decontamination, language_model, packing, quality_rules,
-                           repeated_text, simhash_dedup, token_files)
-from casegrain.llm.token_ids import WordEncoder
+                           repeated_text, simhash_dedup, token_files, token_ids)
+from casegrain.llm.token_ids import PieceEncoder
 
 WORD = r"[^\x20\x09-\x0D]+"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -78,20 +79,23 @@ def test_near_duplicates_equal_all_pairs(docs, texts, crowded):
         {(i, f, None if c == math.inf else c): n for (i, f, c), n in want.items()})
 
 
-def test_word_encoder_equals_the_tokenizer():
+def test_piece_encoder_equals_the_tokenizer(monkeypatch):
     chance = random.Random(1)
     parts = ["a", "B", "é", "'", "s", "'t", " ", "  ", "\n", "\t", "\r\n", ".", "!", "—", "1", "٣", "中", "\xa0",
              "<|endoftext|>", "_", "ß", "ª", "·", "​", "\0"]
     made_up = ["".join(chance.choices(parts[:chance.randint(7, len(parts))], k=chance.randint(0, 12))) for _ in range(5000)]
-    encoder = WordEncoder(TOKENIZER)
-    assert encoder.encode(made_up) == encoder.encode_whole(made_up)
+    encoder = PieceEncoder(TOKENIZER)
+    whole = [ids.astype("<u4").tobytes() for ids in encoder.encode_whole(made_up)]
+    assert encoder.encode(made_up) == whole
+    monkeypatch.setattr(token_ids, "STRETCH", 50)
+    assert encoder.encode(made_up) == whole
 
 
 def test_token_files_and_sequences_hold_all_tokens(spark, docs, no_docs, texts, scratch):
     ids = {}
-    encoder = WordEncoder(TOKENIZER)
+    encoder = PieceEncoder(TOKENIZER)
     for i, t in texts:
-        ids[i] = np.frombuffer(encoder.encode_whole([t or ""])[0], "<u4")
+        ids[i] = encoder.encode_whole([t or ""])[0]
     token_files.write_token_files(docs, f"{scratch}/tokens", TOKENIZER)
     found = checksums.with_ids_crc32(token_files.read_token_files(spark, f"{scratch}/tokens")).collect()
     start = 0
@@ -110,6 +114,21 @@ def test_token_files_and_sequences_hold_all_tokens(spark, docs, no_docs, texts,
     assert packing.pack_documents(no_docs, TOKENIZER).count() == 0
 
 
+def test_pipeline_keeps_repeated_rows_and_shared_passages_once(spark):
+    chance = random.Random(8)
+    say = lambda n: " ".join("".join(chance.choices("abcdefghij", k=7)) for _ in range(n))
+    shared, other = say(60), say(80)
+    texts = [say(90), f"{say(50)} {shared} {say(50)}", f"{say(40)} {shared} {other} {say(50)}", f"{other} {say(30)}", shared, other]
+    rows = [(k, t, "en", "web", len(t)) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[:2] * 3, "doc_id long, text string, lang string, source string, n_chars long")
+    once = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id for r in once.collect()) == [0, 1, 2, 3, 4, 5]
+    kept = {r.doc_id: r.text for r in corpus_pipeline.remove_repeated_passages(spark, once, "").collect()}
+    assert kept[0] == texts[0]
+    for passage in (shared, other):
+        assert sum(text.count(passage[k:k + 200]) for text in kept.values() for k in (0, 100, len(passage) - 200)) == 3
+
+
 def test_repeated_text_equals_all_windows(docs, no_docs, texts):
     length, data = repeated_text.LENGTH, [(i, (t or "").encode()) for i, t in texts]
     seen = Counter(b[k:k + length] for _, b in data for k in range(len(b) - length + 1))
