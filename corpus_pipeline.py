@@ -2,7 +2,7 @@
 
 Every stage takes all documents that the one before it kept. All but the last return the
 columns doc_id, text, lang, source and n_chars. Rows with a NULL id can't be told apart, so no
-stage removes them whole; rows that repeat an id stay or go together.
+stage removes them whole but as repeats of one text; others that share an id stay or go together.
 """
 
 from __future__ import annotations
@@ -27,14 +27,22 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return _without(docs, quality_classifier.score_quality(docs, labels).where("not kept"))
 
 
+def _without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """Keep one row of each id and text. Only rows that share their id are compared."""
+    ids = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("shared"))
+    same = F.col("doc_id").eqNullSafe(F.col("shared"))
+    return docs.join(ids, same, "left_anti").union(docs.join(ids, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group with similar fingerprints."""
+    """Keep the document with the smallest id of each group with similar fingerprints, once."""
+    docs = _without_repeated_rows(docs.select(COLUMNS))
     return _without(docs, simhash_dedup.near_duplicate_groups(docs).where("doc_id != component_id"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that repeat anywhere out of the texts; documents with nothing left go."""
-    cut = repeated_text.remove_repeated_text(docs, carried=("lang", "source"))
+    """Keep one copy of each repeated passage; documents with nothing left go."""
+    cut = repeated_text.remove_repeated_text(docs, carried=("lang", "source"), keep_first=True)
     return cut.where("n_removed = 0 or kept != ''").select(
         "doc_id", F.col("kept").alias("text"), "carried.lang", "carried.source",
         F.length("kept").cast("long").alias("n_chars"))
