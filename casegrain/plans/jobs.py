@@ -8,6 +8,8 @@ quarantine) put their output in a fresh folder under the session's checkpoint ro
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
@@ -27,6 +29,8 @@ from casegrain.operators import stats as ST
 from casegrain.operators import texts as TX
 from casegrain.plans import corpus as P
 from casegrain.plans import index as IX
+from casegrain.plans import refresh as R
+from casegrain.plans import upkeep as U
 from casegrain.session import fresh_work_dir, saved_table
 from casegrain.sinks.bulk import FileTransport
 from casegrain.sinks.parquet import write_corpus
@@ -361,18 +365,14 @@ def statute_index(spark, tables):
 
 def refresh_corpus(spark, tables):
     """Merge the folder's ``opinion_updates`` into the corpus and report each opinion's change."""
-    from casegrain.plans import refresh
-
-    return refresh.refresh_corpus(_raw(spark, tables), S.scan_opinions(spark, _path(tables, "opinion_updates")))
+    return R.refresh_corpus(_raw(spark, tables), S.scan_opinions(spark, _path(tables, "opinion_updates")))
 
 
 def citing_references(spark, tables):
     """The passages that cite each decision, from the corpus with ``opinion_updates`` merged in."""
-    from casegrain.plans import refresh
-
     raw = _raw(spark, tables)
-    corpus = refresh.write_refreshed_corpus(raw, S.scan_opinions(spark, _path(tables, "opinion_updates")),
-                                            options=P.CorpusOptions(summarize=False))
+    corpus = R.write_refreshed_corpus(raw, S.scan_opinions(spark, _path(tables, "opinion_updates")),
+                                      options=P.CorpusOptions(summarize=False))
     return CI.citing_references(corpus, K.clean_citations(raw.citations))
 
 
@@ -524,6 +524,37 @@ def build_search_index(spark, tables):
     return IX.index_entries(parents, children)
 
 
+def deliver_search_index(spark, tables, transport):
+    """Send all documents of the corpus through ``transport`` and report what became of each."""
+    corpus = saved_table(_corpus(spark, tables, False), "corpus")
+    return U.deliver_search_index(corpus, transport).drop("error")
+
+
+def _old_and_new_corpus(spark, tables):
+    """The corpus before and after the later delivery of opinions, both written."""
+    raw, options = _raw(spark, tables), P.CorpusOptions(summarize=False)
+    first = replace(raw, opinions=R.newest_opinions(raw.opinions))
+    updates = S.scan_opinions(spark, _path(tables, "opinion_updates"))
+    return (saved_table(P.build_corpus(first, options), "old-corpus"),
+            R.write_refreshed_corpus(raw, updates, options=options), raw)
+
+
+def refresh_search_index(spark, tables):
+    """Bring the index of the old corpus up to date after a later delivery, as bulk files."""
+    old, new, _ = _old_and_new_corpus(spark, tables)
+    vectors = saved_table(U.passage_vectors(old), "passage-vectors")
+    return U.refresh_search_index(old, new, FileTransport(fresh_work_dir(spark, "index-refresh")), vectors)
+
+
+def enrich_new_opinions(spark, tables, summary_model=None, citation_model=None):
+    """Add model results to the refreshed corpus; the old corpus has filled the store."""
+    old, new, raw = _old_and_new_corpus(spark, tables)
+    store, citations = fresh_work_dir(spark, "model-results"), K.clean_citations(raw.citations)
+    U.enrich_from_store(old, store, summary_model, citation_model, citations)
+    return U.enrich_from_store(new, store, summary_model, citation_model, citations).select(
+        "opinion_id", "generated_summary", "outbound_citations", "reused")
+
+
 # Reference SQL (DuckDB, raw tables as views) of the jobs above whose result SQL can
 # state exactly, built from the operators' own SQL where they have it.
 def _scan_sql(table: str, columns: list[str], renames: dict[str, str] | None = None) -> str:

@@ -24,6 +24,8 @@ CLUSTER_DEFAULTS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    # Rows with a vector take kilobytes each, and a reader holds a whole batch of them.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",

@@ -41,7 +41,7 @@ def test_http_transport_sends_every_document_and_saves_rejects(spark, scratch):
         F.lit("opinion").alias("kind"), "doc_id", X.action_line(F.col("doc_id")).alias("action"), F.lit("{}").alias("body"))
     endpoint = folder_endpoint(scratch)
     transport = HttpTransport("http://search.invalid", post=endpoint, put=endpoint, policy=E.RetryPolicy(2, 0.0),
-                              rejects=f"{scratch}-rejects")
+                              outcomes=f"{scratch}-outcomes")
     rejected = IX.send_documents(X.assign_batches(docs.repartition(3), "opinion"), transport, 4)
     sent = [open(os.path.join(scratch, name)).read().splitlines() for name in os.listdir(scratch)]
     bulk = [lines for lines in sent if "mappings" not in lines[0]]
