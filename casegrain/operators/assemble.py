@@ -69,7 +69,7 @@ def join_dockets_clusters(court_dockets: DataFrame, clusters: DataFrame,
 def join_clusters_opinions(docket_clusters: DataFrame, opinions: DataFrame,
                            carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per matching opinion row: its decision, docket and court, its id and text."""
-    o = opinions.select(F.col("id").alias("opinion_id"), "plain_text", "cluster_id")
+    o = opinions.withColumnRenamed("id", "opinion_id")
     return docket_clusters.join(o, "cluster_id").select(*CLUSTER_OPINION_COLUMNS, *carry)
 
 

@@ -51,8 +51,10 @@ def clean_clusters(clusters: DataFrame) -> DataFrame:
     return _keep(clusters, CLUSTER_PASSED, CLUSTER_CLEANED, CLUSTER_PASSED + CLUSTER_CLEANED)
 
 
-def clean_opinions(opinions: DataFrame) -> DataFrame:
-    return _keep(opinions, OPINION_PASSED, OPINION_CLEANED, OPINION_PASSED + OPINION_CLEANED)
+def clean_opinions(opinions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``carry`` names further columns to keep as they are."""
+    passed = OPINION_PASSED + list(carry)
+    return _keep(opinions, passed, OPINION_CLEANED, passed + OPINION_CLEANED)
 
 
 def clean_citations(citations: DataFrame) -> DataFrame:

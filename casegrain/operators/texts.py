@@ -17,8 +17,9 @@ MARKUP_PRIORITY = ["html", "html_anon_2020", "html_with_citations", "xml_harvard
 PASSAGE_SENTENCES = 3
 
 
-def extract_opinion_text(opinions: DataFrame, markup_columns: list[str] | None = None) -> DataFrame:
-    """``id, plain_text, cluster_id`` from cleaned opinions.
+def extract_opinion_text(opinions: DataFrame, markup_columns: list[str] | None = None,
+                         carry: tuple[str, ...] = ()) -> DataFrame:
+    """``id, plain_text, cluster_id`` and the columns ``carry`` from cleaned opinions.
 
     Plain text is taken verbatim when present; else the first non-NULL markup column is
     converted, even when it yields no text. Then whitespace runs become one space, with
@@ -28,7 +29,7 @@ def extract_opinion_text(opinions: DataFrame, markup_columns: list[str] | None =
     chosen = F.when(F.col("plain_text").isNotNull(), F.col("plain_text"))
     for c in markup_columns:
         chosen = chosen.when(F.col(c).isNotNull(), T.markup_to_text(c))
-    return opinions.select("id", T.collapse_whitespace(chosen).alias("plain_text"), "cluster_id")
+    return opinions.select("id", T.collapse_whitespace(chosen).alias("plain_text"), "cluster_id", *carry)
 
 
 def markup_sources(opinions: DataFrame) -> DataFrame:

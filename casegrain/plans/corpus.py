@@ -82,9 +82,9 @@ def docket_clusters(raw: RawTables, options: CorpusOptions, carry_ltree: bool =
                                    K.clean_clusters(raw.clusters), carry)
 
 
-def kept_texts(opinions: DataFrame) -> DataFrame:
+def kept_texts(opinions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Extracted opinion texts that pass the length and triviality filters."""
-    texts = TX.extract_opinion_text(K.clean_opinions(opinions))
+    texts = TX.extract_opinion_text(K.clean_opinions(opinions, carry), carry=carry)
     return FL.filter_kept_texts(texts)
 
 
@@ -135,16 +135,20 @@ def process_opinions(spark: SparkSession, tables: str, out: str | None = None,
                      court_ids=(), states=(), include_federal: bool = False,
                      summarize: bool = True, fmt: str = "parquet",
                      files_per_region: int | None = None,
-                     report_counts: bool = False) -> DataFrame:
+                     report_counts: bool = False, summary_model=None, citation_model=None,
+                     citation_failures=None) -> DataFrame:
     """Build the corpus from the raw exports in ``tables``; when ``out`` is given, write
     it as Parquet partitioned by ``region_partition`` and return what was written.
 
-    With ``report_counts`` the rows entering and leaving each join and filter are
+    ``summary_model`` and ``citation_model`` replace the offline defaults, and the accumulator
+    ``citation_failures`` counts texts whose citations a model failed to give (see
+    :class:`CorpusOptions`). With ``report_counts`` the rows entering and leaving each join and filter are
     logged first (one small aggregate job per stage).
     """
     from casegrain.sinks.parquet import write_corpus
 
-    options = CorpusOptions(tuple(court_ids), tuple(states), include_federal, summarize)
+    options = CorpusOptions(tuple(court_ids), tuple(states), include_federal, summarize,
+                            summary_model, citation_model, citation_failures)
     raw = RawTables.read(spark, tables, fmt)
     if report_counts:
         for stage, rows in stage_counts(raw, options).items():

@@ -1,9 +1,8 @@
 """Parquet sinks: the corpus partitioned by region, from a batch or a stream.
 
-Files hold at most 30,000 rows. ``files_per_region`` optionally re-partitions the corpus
-by (region, hash bucket of the opinion id) before writing, which bounds the number of
-files per region folder while spreading a hot region over that many tasks; without it
-each task writes its own file per region it holds.
+Files hold at most 30,000 rows. A batch is gathered by region before writing, with large
+regions split by size, so the number of files follows the data and not the number of tasks.
+``files_per_region`` fixes the number instead, by a hash of the opinion id.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ PARTITION_COLUMN = "region_partition"
 
 def _bucketed(df: DataFrame, files_per_region: int | None, key: str) -> DataFrame:
     if not files_per_region:
-        return df
+        return df.hint("rebalance", F.col(PARTITION_COLUMN))
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(files_per_region))
     return df.repartition(F.col(PARTITION_COLUMN), bucket)
 

@@ -56,6 +56,18 @@ def test_stream_dedup_keeps_first_arrival_across_restarts(spark, scratch):
     assert got == {"a": "first", "b": "first", "c": "later"}
 
 
+def test_the_first_of_two_copies_in_one_batch_survives(spark, scratch):
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    rows = [{"id": str(k % 40), "sha1": str(k // 40)} for k in range(200)] + [{"id": None}]
+    _write_files(_opinions(spark, rows).coalesce(1), src, 1)
+    _write_files(_opinions(spark, [{"id": str(k), "sha1": "later"} for k in range(50)]), src, 1)
+    SJ.stream_dedup_opinions(spark, src, out, ckpt)
+    SJ.stream_dedup_opinions(spark, src, out, ckpt)
+    found = spark.read.parquet(out)
+    assert found.columns == schemas.OPINIONS.fieldNames()
+    assert sorted((int(r.id), r.sha1) for r in found.collect()) == [(k, "0" if k < 40 else "later") for k in range(50)]
+
+
 def test_corpus_stream_equals_batch(spark, scratch):
     from tests_support import raw_tables
 
