@@ -26,6 +26,9 @@ STATUTE = r"[0-9]+ U\.S\.C\. §§? ?[0-9]+"
 _STATUTE_FULL = "^" + STATUTE + "$"
 # Stands around a citation's number; Unicode reserves it for use inside a program.
 _MARK = "\ufdd0"
+# Word stems of sentences that overrule a cited decision, and of those that limit it.
+OVERRULING = "overrul|abrogat|supersed"
+LIMITING = "disapprov|distinguish|declin|but see"
 
 
 def reporter_vocabulary(citations: DataFrame) -> list[str]:
@@ -119,13 +122,11 @@ def citation_index(citations: DataFrame) -> DataFrame:
             .distinct())
 
 
-def citing_references(corpus: DataFrame, citations: DataFrame) -> DataFrame:
-    """One row per cited decision and passage that cites it, with the citing court and date.
+def _citing_blocks(corpus: DataFrame, citations: DataFrame, size: int, *carry) -> DataFrame:
+    """Blocks of ``size`` sentences that hold citations, with the citations' ``keys``.
 
-    ``mentions`` counts the passage's citations that lead to the decision. Citations are found
-    in the whole text and numbered there before it is cut into passages, so one that runs on
-    into the next passage belongs to the one it starts in. Passages are cut and citations
-    counted within each row.
+    Citations are found in the whole text and numbered there before it is cut, so one that runs
+    on into the next block belongs to the one it starts in. Everything happens within each row.
     """
     pattern = citation_pattern(reporter_vocabulary(citations))
     text = F.coalesce("plain_text", F.lit(""))
@@ -133,17 +134,23 @@ def citing_references(corpus: DataFrame, citations: DataFrame) -> DataFrame:
     numbered = F.array_join(F.transform(starts, lambda part, i: F.when(i == 0, part).otherwise(
         F.concat(F.lit(_MARK), i.cast("string"), F.lit(_MARK), part))), "")
     number = f"{_MARK}([0-9]+){_MARK}"
-    passages = (corpus.select(
-        "opinion_id", "court_id", calendar_date("date_filed").alias("citing_date"),
-        F.regexp_extract_all(text, F.lit(pattern), 0).alias("found"),
-        F.posexplode(blocks(sentences(numbered), PASSAGE_SENTENCES)).alias("position", "numbered"))
-        .filter(F.contains("numbered", F.lit(_MARK))))
+    parts = (corpus.select("opinion_id", *carry, F.regexp_extract_all(text, F.lit(pattern), 0).alias("found"),
+                           F.posexplode(blocks(sentences(numbered), size)).alias("position", "numbered"))
+             .filter(F.contains("numbered", F.lit(_MARK))))
     cited = F.transform(F.regexp_extract_all("numbered", F.lit(number), 1),
                         lambda i: F.get("found", i.cast("int") - 1))
     keys = F.transform(F.filter(cited, lambda c: ~c.rlike(_STATUTE_FULL)), citation_key)
-    mentions = (passages.select("opinion_id", "position", F.regexp_replace("numbered", number, "").alias("passage"),
-                                "court_id", "citing_date", keys.alias("keys"))
-                .select("*", F.explode(F.array_distinct("keys")).alias("key"))
+    return parts.withColumns({"passage": F.regexp_replace("numbered", number, ""), "keys": keys}).drop("found", "numbered")
+
+
+def citing_references(corpus: DataFrame, citations: DataFrame) -> DataFrame:
+    """One row per cited decision and passage that cites it, with the citing court and date.
+
+    ``mentions`` counts the passage's citations that lead to the decision.
+    """
+    passages = _citing_blocks(corpus, citations, PASSAGE_SENTENCES, "court_id",
+                              calendar_date("date_filed").alias("citing_date"))
+    mentions = (passages.select("*", F.explode(F.array_distinct("keys")).alias("key"))
                 .withColumn("n", F.size(F.filter("keys", lambda k: k == F.col("key")))).drop("keys"))
     return (mentions.join(citation_index(citations), "key")
             .groupBy("cited_cluster_id", "opinion_id", "position")
@@ -151,6 +158,27 @@ def citing_references(corpus: DataFrame, citations: DataFrame) -> DataFrame:
                  F.first("citing_date").alias("citing_date"), F.sum("n").alias("mentions")))
 
 
+def citation_treatment(corpus: DataFrame, citations: DataFrame) -> DataFrame:
+    """How the opinions of other decisions treat each decision that they cite.
+
+    The words of the sentences that cite a decision decide, whatever their case: an opinion
+    overrules it, or else limits it, or else only cites it, and counts once. ``last_negative`` is
+    the latest date of an opinion that overrules or limits.
+    """
+    words = F.lower("passage")
+    kind = F.when(words.rlike(OVERRULING), 2).when(words.rlike(LIMITING), 1).otherwise(0)
+    sentences_citing = _citing_blocks(corpus, citations, 1, F.col("cluster_id").alias("citing"), "date_filed")
+    # One narrow row per opinion and citation meets the index, however often a text repeats it.
+    by_citation = (sentences_citing.select("opinion_id", "citing", "date_filed", kind.alias("kind"), F.explode("keys").alias("key"))
+                   .groupBy("opinion_id", "citing", "date_filed", "key").agg(F.max("kind").alias("kind")))
+    by_opinion = (by_citation.join(citation_index(citations), "key").where("citing != cited_cluster_id")
+                  .groupBy("cited_cluster_id", "opinion_id", "date_filed").agg(F.max("kind").alias("kind")))
+    return by_opinion.groupBy(F.col("cited_cluster_id").alias("cluster_id")).agg(
+        F.count_if(F.col("kind") == 2).alias("overruling"), F.count_if(F.col("kind") == 1).alias("limiting"),
+        F.count_if(F.col("kind") == 0).alias("citing"),
+        F.max(F.when(F.col("kind") > 0, calendar_date("date_filed"))).alias("last_negative"))
+
+
 def inbound_citation_counts(resolved: DataFrame) -> DataFrame:
     return (resolved.groupBy("cited_cluster_id")
             .agg(F.countDistinct("opinion_id").alias("citing_opinions"),

@@ -23,6 +23,7 @@ from casegrain.operators import enrich as E
 from casegrain.operators import filters as FL
 from casegrain.operators import quality as Q
 from casegrain.operators import registry as RG
+from casegrain.operators import related
 from casegrain.operators import search as X
 from casegrain.operators import similarity as SIM
 from casegrain.operators import stats as ST
@@ -368,12 +369,27 @@ def refresh_corpus(spark, tables):
     return R.refresh_corpus(_raw(spark, tables), S.scan_opinions(spark, _path(tables, "opinion_updates")))
 
 
+def _refreshed_corpus(spark, tables):
+    """The written corpus with ``opinion_updates`` merged in, and the cleaned citations."""
+    raw, updates = _raw(spark, tables), S.scan_opinions(spark, _path(tables, "opinion_updates"))
+    return (R.write_refreshed_corpus(raw, updates, options=P.CorpusOptions(summarize=False)),
+            K.clean_citations(raw.citations))
+
+
 def citing_references(spark, tables):
     """The passages that cite each decision, from the corpus with ``opinion_updates`` merged in."""
-    raw = _raw(spark, tables)
-    corpus = R.write_refreshed_corpus(raw, S.scan_opinions(spark, _path(tables, "opinion_updates")),
-                                      options=P.CorpusOptions(summarize=False))
-    return CI.citing_references(corpus, K.clean_citations(raw.citations))
+    return CI.citing_references(*_refreshed_corpus(spark, tables))
+
+
+def citation_treatment(spark, tables):
+    """How many opinions overrule, limit or only cite each decision, in the refreshed corpus."""
+    return CI.citation_treatment(*_refreshed_corpus(spark, tables))
+
+
+def related_decisions(spark, tables):
+    """The ten decisions that share most citing opinions with each decision, in the refreshed corpus."""
+    corpus, citations = _refreshed_corpus(spark, tables)
+    return related.related_decisions(CI.resolve_outbound_citations(CI.extract_case_citations(corpus, citations), citations))
 
 
 def enrich_in_batches(spark, tables):
