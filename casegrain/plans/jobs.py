@@ -29,6 +29,7 @@ from casegrain.operators import similarity as SIM
 from casegrain.operators import stats as ST
 from casegrain.operators import texts as TX
 from casegrain.plans import corpus as P
+from casegrain.plans import history as H
 from casegrain.plans import index as IX
 from casegrain.plans import refresh as R
 from casegrain.plans import upkeep as U
@@ -369,6 +370,11 @@ def refresh_corpus(spark, tables):
     return R.refresh_corpus(_raw(spark, tables), S.scan_opinions(spark, _path(tables, "opinion_updates")))
 
 
+def opinion_history(spark, tables):
+    """Every version of every opinion over both deliveries, with the time it was valid."""
+    return H.opinion_history(*(S.scan_opinions(spark, _path(tables, name)) for name in ("opinions", "opinion_updates")))
+
+
 def _refreshed_corpus(spark, tables):
     """The written corpus with ``opinion_updates`` merged in, and the cleaned citations."""
     raw, updates = _raw(spark, tables), S.scan_opinions(spark, _path(tables, "opinion_updates"))
