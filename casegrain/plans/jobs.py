@@ -29,6 +29,7 @@ from casegrain.operators import similarity as SIM
 from casegrain.operators import stats as ST
 from casegrain.operators import texts as TX
 from casegrain.plans import corpus as P
+from casegrain.plans import crawl as CR
 from casegrain.plans import history as H
 from casegrain.plans import index as IX
 from casegrain.plans import refresh as R
@@ -192,10 +193,14 @@ def registry_court_match(spark, tables):
                                    scan_court_registry(spark, tables))
 
 
+def _case_records(spark, tables, pages: str):
+    regions = CT.court_region_partition(clean_courts(spark, tables))
+    return RG.scraped_case_records(S.scan_scraped_cases(spark, _path(tables, pages)), scan_court_registry(spark, tables), regions)
+
+
 def partition_scraped_cases(spark, tables):
     """Scraped pages as case records with a known court and date, written by region."""
-    regions = CT.court_region_partition(clean_courts(spark, tables))
-    records = RG.scraped_case_records(scan_scraped_cases(spark, tables), scan_court_registry(spark, tables), regions)
+    records = _case_records(spark, tables, "scraped_cases")
     path = fresh_work_dir(spark, "scraped-cases")
     write_corpus(records, path)
     return spark.read.schema(records.schema).parquet(path).select(*records.columns)
@@ -370,6 +375,16 @@ def refresh_corpus(spark, tables):
     return R.refresh_corpus(_raw(spark, tables), S.scan_opinions(spark, _path(tables, "opinion_updates")))
 
 
+def merge_scraped_cases(spark, tables):
+    """Write the corpus, add the opinions that only the pages of ``scraped_updates`` show, and
+    report what became of each page."""
+    work, options = fresh_work_dir(spark, "crawl"), P.CorpusOptions(summarize=False)
+    raw = _raw(spark, tables)
+    write_corpus(P.build_corpus(raw, options), f"{work}/corpus")
+    pages = saved_table(_case_records(spark, tables, "scraped_updates"), "case-records")
+    return CR.merge_scraped_cases(pages, raw, f"{work}/corpus", f"{work}/ids", options)
+
+
 def opinion_history(spark, tables):
     """Every version of every opinion over both deliveries, with the time it was valid."""
     return H.opinion_history(*(S.scan_opinions(spark, _path(tables, name)) for name in ("opinions", "opinion_updates")))

@@ -10,14 +10,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casegrain.operators import enrich as E
 from casegrain.operators import search as X
 from casegrain.plans import index as IX
-from casegrain.session import saved_table
+from casegrain.session import saved_table, stored_runs
 
 LINE = ("kind", "doc_id", "opinion_id", "text_id", "action", "body")
 RESULTS = "text_key string, generated_summary string, outbound_citations array<string>"
@@ -136,12 +135,7 @@ def enrich_from_store(corpus: DataFrame, store: str, summary_model: Callable | N
     :func:`casegrain.operators.enrich.summarize` and ``outbound_citations``.
     """
     spark = corpus.sparkSession
-    try:
-        known = spark.read.schema(RESULTS).parquet(f"{store}/run=*")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        known = spark.createDataFrame([], RESULTS)
+    known = stored_runs(spark, RESULTS, store)
     rows = corpus.drop("generated_summary", "outbound_citations").withColumn(
         "text_key", F.sha2(F.coalesce("plain_text", F.lit("")), 256))
     texts = (rows.select("text_key", "plain_text").join(known.select("text_key"), "text_key", "left_anti")

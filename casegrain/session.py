@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CLUSTER_DEFAULTS = {
@@ -84,6 +85,16 @@ def saved_table(df, purpose: str):
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_runs(spark: SparkSession, schema: str, store: str):
+    """What earlier runs left in the folders ``run=*`` of ``store``, which need not exist yet."""
+    try:
+        return spark.read.schema(schema).parquet(f"{store}/run=*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code running on the driver can use the path."""
     if path.startswith("file:"):
