@@ -3,12 +3,11 @@ own regular expressions, and scraped case pages placed in the court that matches
 
 Court strings are made distinct with a shuffle and matched in batches with Python's regular
 expressions, the dialect the registry's patterns are written in. Patterns are shipped to
-every task in blocks of about ``PATTERN_BLOCK``. Invalid patterns are skipped.
+every task in blocks of about ``PATTERN_BLOCK``, and an index picks those that a string can match.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casegrain.functions import text as T
+from casegrain.functions.patterns import PatternIndex
 from casegrain.functions.values import calendar_date
 from casegrain.session import ship_package
 
@@ -25,24 +25,14 @@ MONTHS = ("january", "february", "march", "april", "may", "june", "july", "augus
           "october", "november", "december")
 
 
-def _compile(pairs: list[tuple[str, str]]) -> list[tuple[str, re.Pattern]]:
-    compiled = []
-    for rid, pattern in pairs:
-        try:
-            compiled.append((rid, re.compile(pattern, re.IGNORECASE)))
-        except re.error:
-            continue
-    return compiled
-
-
 def _block_matches(courts: DataFrame, patterns: DataFrame) -> DataFrame:
     """Every court string with the registry ids whose patterns it matches."""
     pairs = [(row.id, row.pattern) for row in patterns.collect()]
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        compiled = _compile(pairs)
+        index = PatternIndex(pairs)
         for pdf in batches:
-            ids = [list({rid for rid, rx in compiled if rx.search(court)}) for court in pdf["court"]]
+            ids = [list(index.matches(court)) for court in pdf["court"]]
             yield pd.DataFrame({"court": pdf["court"], "ids": ids})
 
     return courts.mapInPandas(match, "court string, ids array<string>")
