@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,9 +13,9 @@ from casegrain import schemas
 from casegrain.plans import corpus as P
 from casegrain.plans import index as IX
 from casegrain.sinks.bulk import FileTransport
-from casegrain.sinks.parquet import write_corpus
+from casegrain.sinks.parquet import write_corpus, write_partitioned
 from casegrain.sources import versions as V
-from casegrain.sources.tables import scan_processed
+from casegrain.sources.tables import scan_opinions, scan_processed
 from casegrain.streaming import jobs as SJ
 
 
@@ -90,6 +91,24 @@ def test_corpus_stream_equals_batch(spark, scratch):
     assert streamed.count() == streamed.select("opinion_id").distinct().count()
 
 
+def test_a_partitioned_stream_leaves_one_file_for_each_partition_and_batch(spark, scratch):
+    rows = [{"id": str(k), "type": f"t{k % 3}"} for k in range(60)]
+    _write_files(_opinions(spark, rows), f"{scratch}/src", 8)
+    stream = scan_opinions(spark, f"{scratch}/src", stream=True)
+    write_partitioned(stream, f"{scratch}/out", f"{scratch}/ckpt", partition_by=["type"]).awaitTermination()
+    assert len(spark.read.parquet(f"{scratch}/out").inputFiles()) == 3
+    assert spark.read.parquet(f"{scratch}/out").count() == 60
+
+
+def test_first_arrivals_need_no_python_call_for_each_id(spark, scratch):
+    """One call reduces all rows of a task to the earliest of each id."""
+    batch = pa.RecordBatch.from_pydict({
+        "id": ["a", "b", "a", "b"], "text": ["late", "only first", "early", "second"], "_file_modification_time": [2, 1, 1, 1],
+        "_file_path": ["f", "f", "f", "f"], "_row_index": [0, 1, 2, 3]})
+    found = [r for b in SJ._earliest_of_each("id", iter([batch.slice(0, 2), batch.slice(2)])) for r in b.to_pylist()]
+    assert [(r["id"], r["text"]) for r in found] == [("b", "only first"), ("a", "early")]
+
+
 def test_passage_stream_equals_batch_after_a_replay(spark, scratch):
     from tests_support import raw_tables
 
