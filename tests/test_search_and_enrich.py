@@ -4,6 +4,7 @@ with in-process fake models and a fake bulk endpoint (no server is started)."""
 from __future__ import annotations
 
 import json
+import os
 import sys
 
 import pytest
@@ -94,6 +95,13 @@ def test_file_transport_round_trip(spark, corpus, scratch):
     assert json.loads(text[1])["opinion_to_embedding"] == {"name": "opinion"}
 
 
+def test_bulk_files_are_compressed(spark, corpus, scratch):
+    lines = X.bulk_action_lines(X.index_opinions(corpus), X.index_opinions(corpus).limit(0))
+    folder = FileTransport(scratch).send(lines, 0)
+    files = [name for name in os.listdir(folder) if name.startswith("part-")]
+    assert files and all(name.endswith(".txt.gz") for name in files)
+
+
 def test_http_transport_retries_and_rejects(spark):
     calls = []
 
