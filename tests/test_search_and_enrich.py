@@ -194,6 +194,12 @@ def test_embedding_batches_at_most_96(spark, scratch):
     assert sizes == [1, 96]
 
 
+def test_offline_vectors_take_eight_bytes_a_number():
+    """Lists would take a Python object for each number, for thousands of vectors at once."""
+    vector, = E.HashingEmbedder().embed(["one text"])
+    assert len(vector) == E.EMBEDDING_DIM and vector.itemsize == 8
+
+
 def test_wrong_vector_length_fails(spark):
     class Short:
         def embed(self, texts):
