@@ -125,6 +125,17 @@ def test_passage_stream_equals_batch_after_a_replay(spark, scratch):
     assert sorted(r.doc_id for r in FileTransport(f"{scratch}/bulk").read_documents(spark).collect()) == wanted
 
 
+def test_passages_of_one_corpus_file_are_embedded_by_several_tasks(spark, scratch):
+    # Made up for the test.
+    text = "The court heard the appeal. It read the record. It asked for briefs. "
+    rows = [{"opinion_id": str(k), "plain_text": f"{text}Case {k} was closed."} for k in range(200)]
+    spark.createDataFrame(rows, schemas.CORPUS).coalesce(1).write.partitionBy("region_partition").parquet(f"{scratch}/corpus")
+    SJ.index_passages_stream(spark, f"{scratch}/corpus", FileTransport(f"{scratch}/bulk"), scratch, f"{scratch}/ckpt")
+    documents = spark.read.parquet(f"{scratch}/documents")
+    assert documents.count() == 400
+    assert len(documents.inputFiles()) > 1
+
+
 def test_versions(spark, scratch):
     root = f"{scratch}/published"
     df = spark.range(3).select(F.col("id").cast("string").alias("id"))
