@@ -6,6 +6,8 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from casegrain.operators import citations as CI
 from casegrain.operators import texts as TX
 from casegrain.operators.related import related_decisions
@@ -56,6 +58,20 @@ def test_treatment_counts_every_citing_opinion_once(spark, data_root, monkeypatc
         k: tuple(list(kinds.values()).count(n) for n in range(3)) for k, kinds in want.items() if kinds}
 
 
+def test_opinions_of_one_file_are_searched_by_several_tasks(spark):
+    corpus = spark.createDataFrame([(str(k), "1", f"See {k} U.S. 7.") for k in range(50)],
+                                   "opinion_id string, cluster_id string, plain_text string").coalesce(1)
+    citations = spark.createDataFrame([("U.S.",)], "reporter string")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = CI._citing_blocks(corpus, citations, 1).select("keys", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(setting, "true")
+    assert sorted(key for row in found for key in row["keys"]) == sorted(f"{k} U.S. 7" for k in range(50))
+    assert len({row.task for row in found}) > 1
+
+
 def _starts_within(text: str, key: str, length: int) -> bool:
     """Whether ``key``, touched by no letter or digit, starts in the first ``length`` characters."""
     at = text.find(key)
