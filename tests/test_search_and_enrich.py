@@ -215,3 +215,24 @@ def test_generic_enricher_keeps_rows(spark):
     out = E.enrich_in_batches(df, "v", "up", lambda: None,
                               lambda m, vs: [v.upper() for v in vs], StringType(), batch_size=4)
     assert sorted(r.up for r in out.collect()) == sorted(f"T{i}" for i in range(25))
+
+
+def test_vectors_are_written_as_json_arrays():
+    """Whole numbers keep their point, and what JSON has no number for is a text, as to_json writes it."""
+    import pyarrow as pa
+
+    vectors = pa.array([[9.0], [0.5, -2.0, float("nan")], None, [], [None, float("-inf"), 1e-7]], pa.list_(pa.float32()))
+    written = X.vectors_json(vectors.slice(1)).to_pylist()
+    assert [json.loads(text) for text in written] == [[0.5, -2.0, "NaN"], [], [], [None, "-Infinity", 1e-7]]
+    assert written[0] == '[0.5,-2.0,"NaN"]'
+
+
+def test_passage_body_takes_only_the_vectors_place(spark):
+    """A passage may itself hold the characters that stand for the vector."""
+    text = 'He wrote "embedding":"" there.'
+    docs = spark.createDataFrame([(7, None, None, None, None, text, [1.0, 0.25])],
+                                 "parent_id long, date_filed string, citation_count string, precedential_status string, "
+                                 "ltree array<string>, text string, embedding array<float>")
+    body = docs.select(X.passage_body(docs).alias("body")).first().body
+    assert json.loads(body) == {"text": text, "embedding": [1.0, 0.25],
+                                "opinion_to_embedding": {"name": "embedding", "parent": 7}}
