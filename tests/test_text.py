@@ -139,3 +139,12 @@ def test_passages_blocks_of_three(spark):
     ids = {r.opinion_id: r.text_id for r in TX.opinion_passages(corpus(texts)).collect()
            if r.position == 0}
     assert ids["0"] == ids["3"]
+
+
+def test_first_sentences_are_those_of_the_whole_text(spark):
+    text = 'See Smith v. Jones, No. 5. "It stands." The court agrees!  Nothing in St. Paul changed? Then it ends. So be it'
+    df = spark.createDataFrame([(text,), ("One only",), ("",), (None,)], "t string")
+    for window in (1, 12, 27, 28, 40, 60, 200):
+        for n in (1, 2, 3):
+            both = df.select(T.first_sentences("t", n, window).alias("found"), F.slice(T.sentences("t"), 1, n).alias("whole"))
+            assert all(row.found == row.whole for row in both.collect()), (window, n)
