@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casegrain.llm.words import blocks, window_hashes, words_of
+from casegrain.llm.words import text_blocks, window_hashes, words_of
 from casegrain.session import ship_package
 
 #: Compared word positions of each seed. Together they hit every passage that SHARE allows.
@@ -86,7 +86,7 @@ def _passages(docs: DataFrame, items: DataFrame) -> DataFrame:
         for batch in batches:
             found = defaultdict(list)
             doc_ids = batch.column(0).to_pylist()
-            for first, texts in blocks([(t or "").encode() for t in batch.column(1).to_pylist()]):
+            for first, texts in text_blocks(batch.column(1)):
                 for text, item, start, length in benchmark.alignments(texts):
                     for name, value in (("doc_id", doc_ids[first + text]), ("item_id", benchmark.item_ids[item]),
                                         ("first_word", start), ("n_words", length)):

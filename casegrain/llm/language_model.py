@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casegrain.llm.words import blocks, mixed, words_of
+from casegrain.llm.words import mixed, text_blocks, words_of
 from casegrain.llm.work import saved
 from casegrain.session import ship_package
 
@@ -54,7 +54,7 @@ def tokens_of(texts: list[bytes]) -> Tokens:
 
 
 def _texts(batch: pa.RecordBatch, column: int = 1) -> Iterator[tuple[int, list[bytes]]]:
-    return blocks([(t or "").encode() for t in batch.column(column).to_pylist()])
+    return text_blocks(batch.column(column))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:

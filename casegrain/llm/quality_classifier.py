@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from casegrain.llm.linear import Logistic, logit
 from casegrain.llm.quality_rules import CAPITALS, MARKS, text_counts
 from casegrain.llm.samples import first_by_hash
-from casegrain.llm.words import blocks
+from casegrain.llm.words import text_blocks
 from casegrain.llm.work import saved
 from casegrain.session import ship_package
 
@@ -92,7 +92,7 @@ def _features(docs: DataFrame) -> DataFrame:
     """The content features of all documents, next to their metadata."""
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in blocks([(t or "").encode() for t in batch.column(2).to_pylist()]):
+            for first, texts in text_blocks(batch.column(2)):
                 own = batch.slice(first, len(texts))
                 yield pa.RecordBatch.from_arrays(
                     [own.column(0), own.column(1), pa.array(content_features(texts).tolist(), pa.list_(pa.float64())),

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casegrain.llm.words import IS_SPACE, blocks, window_hashes, words_of
+from casegrain.llm.words import IS_SPACE, text_blocks, window_hashes, words_of
 from casegrain.session import ship_package
 
 SYMBOLS = b"#*$%&|<>"
@@ -124,7 +124,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in blocks([(t or "").encode() for t in batch.column(1).to_pylist()]):
+            for first, texts in text_blocks(batch.column(1)):
                 counts = text_counts(texts)
                 failed = (counts["n_words"] < 20) | (100 * counts["n_repeat_words"] > 30 * counts["n_words"])
                 kept = [not bad and not any(rule(text) for rule in cascade) for text, bad in zip(texts, failed)]

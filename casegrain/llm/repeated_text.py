@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casegrain.llm.words import BASE, BYTE_VALUES, _powers, blocks, mixed
+from casegrain.llm.words import BASE, BYTE_VALUES, _powers, blocks, mixed, text_blocks
 from casegrain.llm.work import saved
 from casegrain.session import ship_package
 
@@ -98,9 +98,9 @@ def _pieces(texts: list[bytes], longest: int = PART_BYTES) -> Iterator[tuple[int
 def _positions(docs: DataFrame) -> DataFrame:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, offset, texts in _pieces([t.encode() for t in batch.column(2).to_pylist()]):
+            for at, first, offset, texts in ((at, *piece) for at, block in text_blocks(batch.column(2)) for piece in _pieces(block)):
                 found = sampled_positions(texts)
-                rows = pa.array(first + found["text"])
+                rows = pa.array(at + first + found["text"])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(offset + found["start"], pa.int32()),
                      pa.array(found["strings"], pa.int32()), pa.array(found["name"]), pa.array(found["surroundings"])],

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casegrain.llm.token_ids import encoder
-from casegrain.llm.words import blocks
+from casegrain.llm.words import text_blocks
 from casegrain.session import ship_package
 
 SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, tokens array<int>"
@@ -41,8 +41,8 @@ def encoded_blocks(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_i
     end = np.array([end_id], "<u4").tobytes()
     for batch in batches:
         doc_ids = batch.column(0).to_pylist()
-        for first, texts in blocks([t or "" for t in batch.column(1).to_pylist()]):
-            ids = encoder(tokenizer_file).encode(texts)
+        for first, texts in text_blocks(batch.column(1)):
+            ids = encoder(tokenizer_file).encode([text.decode() for text in texts])
             yield doc_ids[first:first + len(texts)], [x + end for x in ids]
 
 

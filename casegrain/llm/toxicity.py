@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from casegrain.llm.linear import Logistic, logit, out_of_fold
 from casegrain.llm.samples import labelled_sample
-from casegrain.llm.words import IS_PUNCTUATION_OR_SPACE, blocks, words_of
+from casegrain.llm.words import IS_PUNCTUATION_OR_SPACE, text_blocks, words_of
 from casegrain.session import ship_package
 
 #: Labelled rows the chain is fitted on; all documents are scored.
@@ -113,7 +113,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in blocks([(t or "").encode() for t in batch.column(1).to_pylist()]):
+            for first, texts in text_blocks(batch.column(1)):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([s.view(np.int64) for s in word_sets(texts)], pa.list_(pa.int64())),
                      batch.column(2).slice(first, len(texts))], ["words", "toxic"])
@@ -127,7 +127,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in blocks([(t or "").encode() for t in batch.column(1).to_pylist()]):
+            for first, texts in text_blocks(batch.column(1)):
                 p = shared.value.score(texts)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(texts)), *(pa.array(p[:, k]) for k in range(3)),

@@ -11,6 +11,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -54,6 +56,16 @@ def blocks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, texts[first:]
 
 
+def text_blocks(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """The :func:`blocks` of a text column as UTF-8, NULL as empty; only one block is unpacked at a time."""
+    first = size = 0
+    for k, length in enumerate(pc.binary_length(column).to_pylist(), 1):
+        size += length or 0
+        if size >= BLOCK_BYTES or k == len(column):
+            yield first, [text or b"" for text in column.slice(first, k - first).cast(pa.binary()).to_pylist()]
+            first, size = k, 0
+
+
 @dataclass
 class Words:
     """Words of a block of texts, in order.

@@ -257,3 +257,15 @@ def test_language_model_counts_and_beats_word_counts(docs, no_docs, texts, broad
     assert Counter((r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 3)) for r in scored) == want
     assert all(r.score < 0 for r in scored)
     assert language_model.score_texts(no_docs, F.lit(False)).count() == 0
+
+
+def test_text_blocks_unpack_a_column_block_by_block(monkeypatch):
+    import pyarrow as pa
+
+    from casegrain.llm import words
+
+    monkeypatch.setattr(words, "BLOCK_BYTES", 4)
+    texts = ["skipped", "é", None, "abc", "", "abcdefgh", "x"]
+    found = list(words.text_blocks(pa.array(texts).slice(1)))
+    assert found == [(0, ["é".encode(), b"", b"abc"]), (3, [b"", b"abcdefgh"]), (5, [b"x"])]
+    assert found == list(words.blocks([(t or "").encode() for t in texts[1:]]))
