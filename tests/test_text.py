@@ -148,3 +148,12 @@ def test_first_sentences_are_those_of_the_whole_text(spark):
         for n in (1, 2, 3):
             both = df.select(T.first_sentences("t", n, window).alias("found"), F.slice(T.sentences("t"), 1, n).alias("whole"))
             assert all(row.found == row.whole for row in both.collect()), (window, n)
+
+
+def test_procedural_words_are_looked_up_by_hash(spark):
+    """Comparing each word with the whole vocabulary took most of the triviality filter's time."""
+    text = " ".join([*T.procedural_forms(), "Other", "WORDS"])
+    found = spark.createDataFrame([(text,)], "t string").select(T.lemmas("t").alias("lemmas")).select(
+        "lemmas", T.procedural_count(F.col("lemmas")).alias("n"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("INSET") >= 2
+    assert found.first() == ([*T.procedural_forms().values(), "other", "words"], len(T.procedural_forms()))
