@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 LATEST = "_latest"
+#: So many folders are looked up at the same time, since a store may take long to answer.
+LOOKUPS_AT_ONCE = 16
 _VERSION = re.compile(r"^v(\d+)$")
 
 
@@ -100,14 +103,11 @@ def scan_dated(spark: SparkSession, template: str, dates, schema: StructType,
                fmt: str = "parquet") -> DatedScan:
     """Read the folders a template names for ``dates`` in one scan; dates whose folder
     does not exist are skipped and counted (each distinct date once)."""
-    distinct = sorted(set(dates))
-    paths, missing = [], 0
-    for day in distinct:
-        path = dated_path(template, day)
-        if path_exists(spark, path):
-            paths.append(path)
-        else:
-            missing += 1
+    wanted = [dated_path(template, day) for day in sorted(set(dates))]
+    with ThreadPoolExecutor(LOOKUPS_AT_ONCE) as pool:
+        found = list(pool.map(lambda path: path_exists(spark, path), wanted))
+    paths = [path for path, exists in zip(wanted, found) if exists]
+    missing = len(wanted) - len(paths)
     if not paths:
         return DatedScan(spark.createDataFrame([], schema), missing, [])
     frame = spark.read.schema(schema).format(fmt).load(paths)

@@ -4,6 +4,7 @@ versioned and dated tables, on files the test writes into its own folder."""
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import pyarrow as pa
 import pytest
@@ -162,3 +163,14 @@ def test_scan_dated(spark, scratch):
     assert scan.missing_dates == 2
     assert sorted(r.id for r in scan.frame.collect()) == \
         ["2020-01-02-0", "2020-01-02-1", "2020-01-03-0"]
+
+
+def test_dated_folders_are_looked_up_at_the_same_time(spark, scratch, monkeypatch):
+    """Each lookup waits until another one has begun."""
+    together = threading.Barrier(2, timeout=20)
+    exists = V.path_exists
+    monkeypatch.setattr(V, "path_exists", lambda *a: together.wait() >= 0 and exists(*a))
+    spark.range(3).write.parquet(f"{scratch}/2001/02/03")
+    days = [dt.date(2001, 2, 3), dt.date(2001, 2, 4), dt.date(2001, 2, 3)]
+    scan = V.scan_dated(spark, scratch + "/{yyyy}/{MM}/{dd}", days, spark.range(0).schema)
+    assert (scan.frame.count(), scan.missing_dates) == (3, 1)
