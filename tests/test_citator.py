@@ -72,6 +72,15 @@ def test_opinions_of_one_file_are_searched_by_several_tasks(spark):
     assert len({row.task for row in found}) > 1
 
 
+def test_texts_that_cite_no_case_are_not_cut(spark):
+    corpus = spark.createDataFrame([("1", "Under 28 U.S.C. § 1331 we may hear it."), ("2", "See 5 U.S. 6 and 28 U.S.C. § 1331, then 7 U.S. 8."), ("3", None)],
+                                   "opinion_id string, plain_text string")
+    found = CI._citing_blocks(corpus, spark.createDataFrame([("U.S.",)], "reporter string"), 1).collect()
+    assert [(r.opinion_id, r["keys"], r.passage) for r in found] == [
+        ("2", ["5 U.S. 6", "7 U.S. 8"], "See 5 U.S. 6 and 28 U.S.C. § 1331, then 7 U.S. 8.")]
+    assert CI._citing_blocks(corpus, spark.createDataFrame([], "reporter string"), 1).count() == 0
+
+
 def _starts_within(text: str, key: str, length: int) -> bool:
     """Whether ``key``, touched by no letter or digit, starts in the first ``length`` characters."""
     at = text.find(key)
