@@ -236,3 +236,15 @@ def test_passage_body_takes_only_the_vectors_place(spark):
     body = docs.select(X.passage_body(docs).alias("body")).first().body
     assert json.loads(body) == {"text": text, "embedding": [1.0, 0.25],
                                 "opinion_to_embedding": {"name": "embedding", "parent": 7}}
+
+
+def test_parents_of_one_file_are_spread_over_tasks(spark):
+    corpus = spark.range(50).selectExpr("cast(id as string) opinion_id", "if(id = 7, '2001-02-30', '2001-02-03') date_filed",
+                                        "'1' citation_count").coalesce(1)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = IX.accepted_parents(corpus).select("opinion_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(setting, "true")
+    assert {r.opinion_id for r in found} == {str(k) for k in range(50)} - {"7"} and len({r.task for r in found}) > 1
