@@ -87,20 +87,20 @@ def index_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def passage_vectors(corpus: DataFrame, make_model: Callable | None = None) -> DataFrame:
-    """``text_id`` and ``embedding`` of each distinct passage text, as an index of ``corpus`` holds them."""
+    """``text_id`` and ``embedding``, as JSON, of each distinct passage text, as an index of ``corpus`` holds them."""
     return _vectors(IX.distinct_passages(_indexed(corpus), carry=()), make_model)
 
 
 def _vectors(passages: DataFrame, make_model: Callable | None) -> DataFrame:
     texts = passages.select("text_id", "text").dropDuplicates(["text_id"])
-    return E.embed_passages(texts, make_model, check_dim=False).select("text_id", F.col("embedding").cast("array<float>"))
+    return X.embed_as_text(texts, make_model).select("text_id", "embedding")
 
 
 def refresh_search_index(old: DataFrame, new: DataFrame, transport, vectors: DataFrame | None = None,
                          make_model: Callable | None = None) -> DataFrame:
     """Send what :func:`index_changes` lists, and return it.
 
-    ``vectors`` (``text_id``, ``embedding``) are those that the index holds already; only texts
+    ``vectors`` are those that the index holds already, as :func:`passage_vectors` gives them; only texts
     without one are embedded, each once.
     """
     changes = saved_table(index_changes(old, new), "index-changes")
@@ -110,7 +110,7 @@ def refresh_search_index(old: DataFrame, new: DataFrame, transport, vectors: Dat
     passages = saved_table(IX.distinct_passages(_indexed(new)).join(
         written.where("kind = 'passage'"), ["opinion_id", "text_id"], "left_semi"), "changed-passages")
     if vectors is None:
-        vectors = new.sparkSession.createDataFrame([], "text_id string, embedding array<float>")
+        vectors = new.sparkSession.createDataFrame([], "text_id string, embedding string")
     embedded = _vectors(passages.join(vectors, "text_id", "left_anti"), make_model)
     held = vectors.select("text_id", "embedding").join(passages.select("text_id").distinct(), "text_id", "left_semi")
     documents = X.passage_search_documents(passages.join(embedded.union(held), "text_id"), ("text_id",))

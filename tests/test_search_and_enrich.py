@@ -238,6 +238,23 @@ def test_passage_body_takes_only_the_vectors_place(spark):
                                 "opinion_to_embedding": {"name": "embedding", "parent": 7}}
 
 
+def test_vectors_are_kept_as_text_and_those_of_wrong_length_are_rejected(spark, monkeypatch):
+    class Model:
+        def embed(self, texts):
+            return [[0.1, *[0.0] * (7 if "short" in text else 1023)] for text in texts]
+
+    saved = []
+    save = IX.saved_table
+    monkeypatch.setattr(IX, "saved_table", lambda df, purpose: saved.append(df.schema["embedding"]) or save(df, purpose))
+    corpus = spark.createDataFrame([(str(k), text, None, None, None, None) for k, text in enumerate(("A long one.", "A short one."))],
+                                   "opinion_id string, plain_text string, date_filed string, citation_count string, "
+                                   "precedential_status string, ltree array<string>").coalesce(1)
+    docs, rejects = IX.index_passages(corpus, Model)
+    assert saved[0].dataType.simpleString() == "string"
+    assert [(r.opinion_id, json.loads(r.body)["embedding"]) for r in docs.collect()] == [("0", [0.1, *[0.0] * 1023])]
+    assert [(r.opinion_id, r.reasons) for r in rejects.collect()] == [("1", ["bad_vector"])]
+
+
 def test_parents_of_one_file_are_spread_over_tasks(spark):
     corpus = spark.range(50).selectExpr("cast(id as string) opinion_id", "if(id = 7, '2001-02-30', '2001-02-03') date_filed",
                                         "'1' citation_count").coalesce(1)
